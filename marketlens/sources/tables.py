@@ -60,8 +60,16 @@ def full_refresh(df: DataFrame, name: str) -> DataFrame:
 
 
 def truncate_table(spark: SparkSession, name: str) -> DataFrame:
-    """Empty a table in place, keeping its schema and location."""
-    spark.sql(f"TRUNCATE TABLE {_quote(name)}")
+    """Empty a table in place, keeping its schema and location.
+
+    Managed tables use ``TRUNCATE TABLE``; Spark refuses that on external
+    tables, which are instead overwritten with no rows.
+    """
+    if spark.catalog.getTable(name).tableType == "MANAGED":
+        spark.sql(f"TRUNCATE TABLE {_quote(name)}")
+    else:
+        schema = spark.table(name).schema
+        spark.createDataFrame([], schema).write.insertInto(name, overwrite=True)
     spark.catalog.refreshTable(name)
     return spark.table(name)
 

@@ -335,7 +335,8 @@ def read_raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "item_events", ITEM_EVENTS_SCHEMA)
 
 
-def _catalog(spark: SparkSession, data_dir: str) -> tuple[DataFrame, int]:
+def materialized_catalog(spark: SparkSession, data_dir: str) -> tuple[DataFrame, int]:
+    """The flat catalog of a data folder, checkpointed, with its row count (for the broadcast check)."""
     checkpoint_dir(spark)
     catalog = build_catalog(read_table(spark, data_dir, "category_tree"), read_table(spark, data_dir, "sku_cat"))
     catalog = catalog.checkpoint(eager=True)
@@ -344,7 +345,7 @@ def _catalog(spark: SparkSession, data_dir: str) -> tuple[DataFrame, int]:
 
 def enriched_from_dir(spark: SparkSession, data_dir: str, start=None, end=None, actions=None) -> DataFrame:
     configure(spark)
-    catalog, rows = _catalog(spark, data_dir)
+    catalog, rows = materialized_catalog(spark, data_dir)
     raw = restrict_days(read_raw_events(spark, data_dir), start, end, actions)
     return enrich_events(format_events(raw), catalog, rows)
 
@@ -369,13 +370,13 @@ def run_hourly_top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_events_with_sku_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     configure(spark)
-    catalog, _ = _catalog(spark, data_dir)
+    catalog, _ = materialized_catalog(spark, data_dir)
     return events_with_sku_paths(read_raw_events(spark, data_dir), sku_paths(catalog))
 
 
 def run_hourly_top_categories_history(spark: SparkSession, data_dir: str) -> DataFrame:
     configure(spark)
-    catalog, _ = _catalog(spark, data_dir)
+    catalog, _ = materialized_catalog(spark, data_dir)
     raw = read_raw_events(spark, data_dir).where(F.col("action") == FAV_ADD)
     return hourly_top_categories_history(events_with_sku_paths(raw, sku_paths(catalog)))
 

@@ -23,6 +23,7 @@ from marketlens.operators.profiling import (cardinality, count_duplicates, descr
 from marketlens.operators.stats import least_squares, pearson
 from marketlens.operators.topk import top_k_per_group
 from marketlens.session import checkpoint_dir, configure
+from marketlens.sources.files import read_delimited
 from marketlens.tables import read_table
 
 # Locality spelling fixes, applied in this order: the letter yo becomes ye, then
@@ -164,6 +165,22 @@ def listing_duplicates(raw: DataFrame) -> DataFrame:
     return count_duplicates(raw, [c for c in raw.columns if c != "listing_id"])
 
 
+EXPORT_TEXT_COLUMNS = ["first_day_exposition", "locality_name"]
+EXPORT_COLUMNS = ["listing_id", "last_price", "total_area", "ceiling_height", "floor", "floors_total", "locality_name",
+                  "first_day_exposition", "is_apartment", "rooms"]
+
+
+def read_listings_export(spark: SparkSession, paths) -> DataFrame:
+    """Read a tab-separated listings export by header name, inferring types; the date and name stay text.
+
+    ``paths`` may name fallbacks, tried in order. Whole numbers are widened to
+    64-bit integers.
+    """
+    df = read_delimited(spark, paths, sep="\t", text_columns=EXPORT_TEXT_COLUMNS)
+    return df.withColumns({f.name: F.col(f.name).cast("long") for f in df.schema.fields
+                           if isinstance(f.dataType, (T.IntegerType, T.ShortType, T.ByteType))})
+
+
 # ----------------------------------------------------------------------------- jobs over a data folder
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,11 +10,13 @@ from pyspark.sql import types as T
 
 
 def read_delimited(spark: SparkSession, paths: str | Sequence[str], sep: str = ",",
-                   schema: T.StructType | str | None = None, header: bool = True) -> DataFrame:
+                   schema: T.StructType | str | None = None, header: bool = True,
+                   text_columns: Sequence[str] = ()) -> DataFrame:
     """Read delimited text with a header, inferring types unless ``schema`` is given.
 
     ``paths`` may list fallbacks: the first that exists is read. Empty fields
-    read as NULL; columns match the header by name.
+    read as NULL; columns match the header by name. ``text_columns`` stay
+    strings even where their text looks like dates or numbers.
     """
     candidates = [paths] if isinstance(paths, str) else list(paths)
     last_error: Exception | None = None
@@ -22,7 +24,13 @@ def read_delimited(spark: SparkSession, paths: str | Sequence[str], sep: str = "
         reader = spark.read.option("header", header).option("sep", sep).option("mode", "PERMISSIVE")
         reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
         try:
-            return reader.csv(path)
+            df = reader.csv(path)
+            if text_columns and schema is None:
+                fixed = T.StructType([T.StructField(f.name, T.StringType() if f.name in text_columns else f.dataType)
+                                      for f in df.schema.fields])
+                df = (spark.read.option("header", header).option("sep", sep).option("mode", "PERMISSIVE")
+                      .schema(fixed).csv(path))
+            return df
         except AnalysisException as err:
             if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
                 raise
@@ -35,13 +43,16 @@ def read_json_lines(spark: SparkSession, path: str, schema: T.StructType | str)
     return spark.read.schema(schema).json(path)
 
 
-def read_json_array(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+def read_json_array(spark: SparkSession, path: str, schema: T.StructType, timestamp_format: str | None = None) -> DataFrame:
     """Rows from files that each hold one JSON array of objects, possibly spanning many lines.
 
     Each file is parsed whole by one task (a JSON array cannot be split), and the
-    folder's files are read in parallel.
+    folder's files are read in parallel. Only the schema's columns are returned.
     """
-    return spark.read.schema(schema).option("multiLine", True).option("mode", "PERMISSIVE").json(path)
+    reader = spark.read.schema(schema).option("multiLine", True).option("mode", "PERMISSIVE")
+    if timestamp_format:
+        reader = reader.option("timestampFormat", timestamp_format)
+    return reader.json(path).select(*schema.fieldNames())
 
 
 def export_csv(df: DataFrame, path: str) -> str:

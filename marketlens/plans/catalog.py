@@ -9,6 +9,8 @@ catalog then gets one row per (category, SKU) with the first five path levels.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -58,15 +60,21 @@ def sku_paths(catalog: DataFrame) -> DataFrame:
     return catalog.select("sku_id", lv3.alias("lv3")).distinct()
 
 
+def run_folder(export_root: str, run_id: str) -> str:
+    """The export folder of one run. Characters that Hadoop paths cannot hold (such as ':') become '_'."""
+    safe = re.sub(r"[^A-Za-z0-9._+=-]", "_", run_id)
+    return f"{export_root.rstrip('/')}/run_id={safe}"
+
+
 def refresh_catalog(tree: DataFrame, sku_cat: DataFrame, run_id: str, table: str = CATALOG_TABLE,
                     path: str | None = None, export_root: str | None = None) -> DataFrame:
-    """Rebuild the catalog table in full and export it as headerless CSV under ``<export_root>/<run_id>``."""
+    """Rebuild the catalog table in full and export it as headerless CSV into the run's folder."""
     spark = tree.sparkSession
     path = path or table_path(spark, table)
     export_root = export_root or workspace_path(spark, "exports", "catalog")
     catalog = build_catalog(tree, sku_cat)
     written = write_table(catalog, table, path)
-    export_csv(written, f"{export_root.rstrip('/')}/{run_id}")
+    export_csv(written, run_folder(export_root, run_id))
     return written
 
 
@@ -103,7 +111,7 @@ def run_export_catalog_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     export_root = workspace_path(spark, "exports", "catalog")
     refresh_catalog(read_table(spark, data_dir, "category_tree"), read_table(spark, data_dir, "sku_cat"),
                     run_id=EXPORT_RUN_ID, export_root=export_root)
-    return reload_catalog_from_csv(spark, f"{export_root}/{EXPORT_RUN_ID}")
+    return reload_catalog_from_csv(spark, run_folder(export_root, EXPORT_RUN_ID))
 
 
 def run_sku_paths(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -92,7 +92,7 @@ def replace_partitions(df: DataFrame, name: str, partition_col: str, values: Seq
         if present:
             df.select(*cols).write.insertInto(name, overwrite=True)
         data_cols = [c for c in cols if c != partition_col]
-        empty = table.select(*data_cols).where(F.lit(False))
+        empty = spark.createDataFrame([], table.select(*data_cols).schema)
         view = f"_empty_{abs(hash(name))}"
         empty.createOrReplaceTempView(view)
         for v in values:

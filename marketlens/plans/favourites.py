@@ -153,19 +153,20 @@ def net_favourite_scores(enriched: DataFrame) -> DataFrame:
 
     Per item, adds score +1 and removes -1, except that a remove which is the
     item's first add-or-remove in that hour scores 0. This is computed with two
-    aggregations instead of a numbering window: the first action is the minimum
-    of (timestamp, action), and 'favAdd' sorts before 'favRemove', so ties go to
-    the add. Both aggregations combine map-side, so hot users or SKUs are
-    reduced before the shuffle.
+    hash aggregations instead of a numbering window: the first action is a
+    remove exactly when the earliest remove is earlier than the earliest add
+    (at equal times the add comes first). Both aggregations combine map-side,
+    so hot users or SKUs are reduced before the shuffle.
     """
     fav = favourite_actions(enriched)
     is_add = F.col("action") == FAV_ADD
     per_item = fav.groupBy("user_id", "action_date", "action_hour", "lvl_3_cat", "item_id").agg(
         F.count_if(is_add).alias("_adds"), F.count_if(~is_add).alias("_removes"),
-        F.min(F.struct("timestamp", "action")).alias("_first"),
-        F.min(F.when(is_add, F.col("timestamp"))).alias("_first_add"))
+        F.min(F.when(is_add, F.col("timestamp"))).alias("_first_add"),
+        F.min(F.when(~is_add, F.col("timestamp"))).alias("_first_remove"))
+    first_is_remove = (F.col("_removes") > 0) & (F.col("_first_add").isNull() | (F.col("_first_remove") < F.col("_first_add")))
     per_item = per_item.withColumn(
-        "_score", F.col("_adds") - F.col("_removes") + F.when(F.col("_first.action") == FAV_REMOVE, 1).otherwise(0))
+        "_score", F.col("_adds") - F.col("_removes") + F.when(first_is_remove, 1).otherwise(0))
     return per_item.groupBy("user_id", "action_date", "action_hour", "lvl_3_cat").agg(
         F.sum("_score").cast("long").alias("score"), F.sum("_adds").cast("long").alias("add_cnt"),
         F.sum("_removes").cast("long").alias("remove_cnt"), F.min("_first_add").alias("first_add_ts"))

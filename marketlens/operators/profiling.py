@@ -110,6 +110,12 @@ def value_counts(df: DataFrame, column: str, count_col: str = "count") -> DataFr
     return df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias(count_col))
 
 
+def mean_by_key(df: DataFrame, key: str, value: str) -> DataFrame:
+    """Mean of ``value`` per non-NULL ``key``, with the number of values averaged."""
+    return df.where(F.col(key).isNotNull()).groupBy(key).agg(F.avg(value).alias(f"mean_{value}"),
+                                                              F.count(value).alias("n"))
+
+
 def cardinality(df: DataFrame, column: str) -> DataFrame:
     """Distinct values as given and after lower-casing; NULL counts as one value when present."""
     c = F.col(column)

@@ -24,3 +24,17 @@ def latest_per_key(df: DataFrame, key: Sequence[str] | str, version: str) -> Dat
     keys = [key] if isinstance(key, str) else list(key)
     w = Window.partitionBy(*keys).orderBy(F.col(version).desc())
     return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
+
+
+def sort_rows(df: DataFrame, keys: Sequence[str | Column], descending: Sequence[bool] | None = None) -> DataFrame:
+    """Sort on several keys; missing values sort last in both directions."""
+    desc = list(descending) if descending is not None else [False] * len(keys)
+    cols = []
+    for k, d in zip(keys, desc):
+        c = F.col(k) if isinstance(k, str) else k
+        cols.append(c.desc_nulls_last() if d else c.asc_nulls_last())
+    return df.orderBy(*cols)
+
+
+def distinct_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return df.select(*columns).distinct()

@@ -244,6 +244,19 @@ def approx_hourly_favouriters(enriched: DataFrame, rsd: float = 0.01) -> DataFra
             .agg(F.approx_count_distinct("user_id", rsd).alias("users_approx")))
 
 
+def register_views(raw: DataFrame, catalog: DataFrame, formatted_view: str = "events_formatted",
+                   enriched_view: str = "events_enriched") -> None:
+    """Expose formatted and catalog-enriched events to SQL as temporary views."""
+    formatted = format_events(raw)
+    formatted.createOrReplaceTempView(formatted_view)
+    enrich_events(formatted, catalog).createOrReplaceTempView(enriched_view)
+
+
+def attach_skus(paths: DataFrame, sku_cat: DataFrame) -> DataFrame:
+    """Category paths joined to their SKU placements (one row per placement)."""
+    return paths.join(sku_cat.select(F.col("cat").cast("long").alias("cat_id"), "sku_id"), "cat_id", "inner")
+
+
 # ----------------------------------------------------------------------------- tables and serving
 
 def load_item_events(raw: DataFrame, table: str = EVENTS_TABLE, path: str | None = None) -> DataFrame:

@@ -255,3 +255,22 @@ def test_pearson_constant_column_is_null(spark):
     df = spark.createDataFrame([(1.0, 2.0, 5.0), (2.0, 4.1, 5.0), (3.0, 6.0, 5.0)], "y double, x double, k double")
     got = {r["feature"]: r["correlation"] for r in pearson(df, "y", ["x", "k"]).collect()}
     assert got["k"] is None and got["x"] > 0.99
+
+
+def test_running_totals_and_distinct(spark):
+    from marketlens.operators.running import running_distinct, running_totals
+    d = [dt.date(2019, 8, i) for i in (1, 2, 3)]
+    rows = [("A", d[0], 1, 10), ("A", d[0], 2, 5), ("A", d[1], 2, 7), ("A", d[2], 3, 1), ("B", d[1], 9, 4)]
+    df = spark.createDataFrame(rows, "g string, date date, buyer long, revenue long")
+    got = {(r["g"], r["date"]): r["buyer_cumulative"] for r in running_distinct(df, ["g"], "date", ["buyer"]).collect()}
+    assert got == {("A", d[0]): 2, ("A", d[1]): 2, ("A", d[2]): 3, ("B", d[1]): 1}
+    daily = df.groupBy("g", "date").agg(F.sum("revenue").alias("revenue"))
+    tot = {(r["g"], r["date"]): r["revenue_cumulative"] for r in running_totals(daily, ["g"], "date", ["revenue"]).collect()}
+    assert tot == {("A", d[0]): 15, ("A", d[1]): 22, ("A", d[2]): 23, ("B", d[1]): 4}
+
+
+def test_sort_rows_puts_missing_last(spark):
+    from marketlens.operators.topk import sort_rows
+    df = spark.createDataFrame([(1, None), (2, 5), (3, 7)], "id long, v long")
+    assert [r["id"] for r in sort_rows(df, ["v"], [True]).collect()] == [3, 2, 1]
+    assert [r["id"] for r in sort_rows(df, ["v"]).collect()] == [2, 3, 1]

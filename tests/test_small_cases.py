@@ -171,12 +171,13 @@ def test_running_sum_matches_cumsum_under_skew(spark):
     rnd = random.Random(3)
     rows = [("hot" if rnd.random() < 0.7 else f"g{rnd.randint(0, 4)}", i, rnd.randint(1, 9)) for i in range(3000)]
     df = spark.createDataFrame(rows, "g string, k long, w long")
-    got = {(r["g"], r["k"]): r["cum"] for r in running_sum(df, ["k"], "w", ["g"], "cum", num_partitions=7).collect()}
     expect, run = {}, {}
     for g, k, w in sorted(rows, key=lambda x: (x[0], x[1])):
         run[g] = run.get(g, 0) + w
         expect[(g, k)] = run[g]
-    assert got == expect
+    for limit in (None, 10, 1_000_000):
+        out = running_sum(df, ["k"], "w", ["g"], "cum", num_partitions=7, single_task_rows=limit)
+        assert {(r["g"], r["k"]): r["cum"] for r in out.collect()} == expect
 
 
 def test_exact_quantiles_match_numpy(spark):

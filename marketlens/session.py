@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import hashlib
 import posixpath
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -74,3 +76,30 @@ def stream_state_path(spark: SparkSession, job: str, source: str) -> str:
 
 def table_path(spark: SparkSession, *parts: str) -> str:
     return workspace_path(spark, "tables", *parts)
+
+
+def state_partitions(spark: SparkSession) -> int:
+    """Partitions for a new stateful stream: one per core the cluster offers.
+
+    Structured Streaming fixes a stateful query's shuffle partitions (its state
+    store partitions) at the first start and keeps them in the checkpoint, and
+    adaptive execution cannot coalesce them, so the number is chosen for the
+    cluster rather than taken from a batch-oriented default.
+    """
+    return max(1, int(spark.sparkContext.defaultParallelism))
+
+
+@contextmanager
+def stream_start_conf(spark: SparkSession, partitions: int | None = None) -> Iterator[None]:
+    """Start a streaming query with ``partitions`` shuffle partitions, restoring the session setting afterwards.
+
+    A query copies the session settings when it starts, so the restore does not
+    affect it; a restart from a checkpoint keeps the partitions recorded there.
+    """
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(partitions or state_partitions(spark)))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marketlens.plans.favourites import FAV_ADD, enrich_events, format_events
-from marketlens.session import checkpoint_dir
+from marketlens.session import checkpoint_dir, stream_start_conf
 
 LATENESS = "48 hours"
 KEY = ["action_date", "action_hour", "category"]
@@ -66,8 +66,9 @@ def upsert_hourly(batch: DataFrame, path: str) -> None:
 def stream_hourly_favourites(events: DataFrame, catalog: DataFrame, path: str, checkpoint: str,
                              catalog_rows: int | None = None, trigger: dict | None = None) -> StreamingQuery:
     counts = hourly_counts_stream(events, catalog, catalog_rows)
-    return (counts.writeStream.outputMode("update").foreachBatch(lambda b, _id: upsert_hourly(b, path))
-            .option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start())
+    with stream_start_conf(events.sparkSession):
+        return (counts.writeStream.outputMode("update").foreachBatch(lambda b, _id: upsert_hourly(b, path))
+                .option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start())
 
 
 def read_hourly_result(spark: SparkSession, path: str) -> DataFrame:

@@ -24,7 +24,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketlens.functions.ids import extract_uuid, id_suffix
+from marketlens.functions.ids import extract_uuid
 from marketlens.functions.text import serving_key
 from marketlens.functions.time import epoch_to_timestamp, event_time_parts
 from marketlens.operators.joins import broadcast_if_small

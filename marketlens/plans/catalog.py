@@ -42,12 +42,20 @@ def category_paths(tree: DataFrame, root_cat: int = 0, max_depth: int = 100) ->
     return latest.select("cat_id", "row_id", "cat_level", "parent_cat_id", "cat_path")
 
 
-def build_catalog(tree: DataFrame, sku_cat: DataFrame, root_cat: int = 0, max_depth: int = 100) -> DataFrame:
-    """The flat catalog: one row per distinct (cat_id, lower-cased sku_id) of reachable categories."""
-    paths = category_paths(tree, root_cat, max_depth)
+def attach_skus(paths: DataFrame, sku_cat: DataFrame) -> DataFrame:
+    """Category paths joined to their SKU placements: one row per distinct (category, lower-cased SKU).
+
+    SKUs of unknown categories and categories without SKUs drop; repeated
+    placements count once.
+    """
     placements = sku_cat.select(F.col("cat").cast("long").alias("cat_id"),
                                 F.lower("sku_id").alias("sku_id")).distinct()
-    joined = paths.join(placements, "cat_id", "inner")
+    return paths.join(placements, "cat_id", "inner")
+
+
+def build_catalog(tree: DataFrame, sku_cat: DataFrame, root_cat: int = 0, max_depth: int = 100) -> DataFrame:
+    """The flat catalog: one row per distinct (cat_id, lower-cased sku_id) of reachable categories."""
+    joined = attach_skus(category_paths(tree, root_cat, max_depth), sku_cat)
     levels = path_levels("cat_path", "-", 5)
     return joined.select(
         F.col("cat_level").cast("int"), "cat_id", "parent_cat_id", "sku_id", "cat_path",

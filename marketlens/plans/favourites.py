@@ -117,9 +117,13 @@ def hourly_top_categories(enriched: DataFrame, day, k: int = 5, action: str = FA
                                          "cnt", "first_ts")
 
 
-def events_with_sku_paths(raw: DataFrame, paths: DataFrame, prefix_len: int = 4) -> DataFrame:
-    """Raw events joined to the path dimension on the item id without its prefix (exact text match)."""
-    dim = broadcast_if_small(paths.select("sku_id", "lv3"))
+def events_with_sku_paths(raw: DataFrame, paths: DataFrame, prefix_len: int = 4, paths_rows: int | None = None) -> DataFrame:
+    """Raw events joined to the path dimension on the item id without its prefix (exact text match).
+
+    ``paths_rows`` may pass a known upper bound of the dimension's rows (the path
+    dimension has at most one row per catalog row) to skip counting it.
+    """
+    dim = broadcast_if_small(paths.select("sku_id", "lv3"), rows=paths_rows)
     key = F.substr(F.col("itemId"), F.lit(prefix_len + 1))
     return raw.join(dim, key == dim["sku_id"], "inner").select("userId", "itemId", "action", "timestamp", "lv3")
 
@@ -252,11 +256,6 @@ def register_views(raw: DataFrame, catalog: DataFrame, formatted_view: str = "ev
     enrich_events(formatted, catalog).createOrReplaceTempView(enriched_view)
 
 
-def attach_skus(paths: DataFrame, sku_cat: DataFrame) -> DataFrame:
-    """Category paths joined to their SKU placements (one row per placement)."""
-    return paths.join(sku_cat.select(F.col("cat").cast("long").alias("cat_id"), "sku_id"), "cat_id", "inner")
-
-
 # ----------------------------------------------------------------------------- tables and serving
 
 def load_item_events(raw: DataFrame, table: str = EVENTS_TABLE, path: str | None = None) -> DataFrame:
@@ -384,15 +383,15 @@ def run_hourly_top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_events_with_sku_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     configure(spark)
-    catalog, _ = materialized_catalog(spark, data_dir)
-    return events_with_sku_paths(read_raw_events(spark, data_dir), sku_paths(catalog))
+    catalog, rows = materialized_catalog(spark, data_dir)
+    return events_with_sku_paths(read_raw_events(spark, data_dir), sku_paths(catalog), paths_rows=rows)
 
 
 def run_hourly_top_categories_history(spark: SparkSession, data_dir: str) -> DataFrame:
     configure(spark)
-    catalog, _ = materialized_catalog(spark, data_dir)
+    catalog, rows = materialized_catalog(spark, data_dir)
     raw = read_raw_events(spark, data_dir).where(F.col("action") == FAV_ADD)
-    return hourly_top_categories_history(events_with_sku_paths(raw, sku_paths(catalog)))
+    return hourly_top_categories_history(events_with_sku_paths(raw, sku_paths(catalog), paths_rows=rows))
 
 
 def run_net_favourite_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,8 @@ from marketlens.functions.time import calendar_features, nan_to_null, parse_iso_
 from marketlens.operators.cleaning import (bucket_ranges, cast_nullable_int, classify_floor, fill_constant,
                                            replace_with_medians, rescale_outliers)
 from marketlens.operators.profiling import (cardinality, count_duplicates, describe_categorical, describe_numeric,
-                                            histogram, numeric_columns, profile_table, sorted_distinct, value_counts)
+                                            histogram, nulls_by_group, numeric_columns, profile_table, sorted_distinct,
+                                            value_counts)
 from marketlens.operators.stats import least_squares, pearson
 from marketlens.operators.topk import top_k_per_group
 from marketlens.session import checkpoint_dir, configure
@@ -149,8 +150,7 @@ def cheapest_and_dearest(prepared: DataFrame, n: int = 10) -> DataFrame:
 
 
 def missing_by_year(prepared: DataFrame) -> DataFrame:
-    return prepared.groupBy("year").agg(F.count_if(F.col("days_exposition").isNull()).alias("missing"),
-                                        F.count(F.lit(1)).alias("listings"))
+    return nulls_by_group(prepared, "year", "days_exposition")
 
 
 def listing_filters(raw: DataFrame) -> DataFrame:

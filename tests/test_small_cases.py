@@ -275,3 +275,17 @@ def test_sort_rows_puts_missing_last(spark):
     df = spark.createDataFrame([(1, None), (2, 5), (3, 7)], "id long, v long")
     assert [r["id"] for r in sort_rows(df, ["v"], [True]).collect()] == [3, 2, 1]
     assert [r["id"] for r in sort_rows(df, ["v"]).collect()] == [2, 3, 1]
+
+
+def test_register_views_exposes_events_to_sql(spark):
+    raw = spark.createDataFrame(
+        [("user:aaaaaaaa-0000-0000-0000-000000000001", "sku:bbbbbbbb-0000-0000-0000-000000000002", "favAdd", 1709600000.5),
+         ("user:bad", "sku:bbbbbbbb-0000-0000-0000-000000000002", "view", 1709600001.0),
+         ("user:aaaaaaaa-0000-0000-0000-000000000001", "sku:cccccccc-0000-0000-0000-000000000003", "favAdd", 1709600002.0)],
+        "userId string, itemId string, action string, timestamp double")
+    tree = spark.createDataFrame(TREE, "id long, parent_id long, cat long")
+    skus = spark.createDataFrame([("bbbbbbbb-0000-0000-0000-000000000002", 9)], "sku_id string, cat long")
+    favourites.register_views(raw, catalog.build_catalog(tree, skus))
+    assert spark.sql("SELECT count(*) FROM events_formatted WHERE user_id IS NULL").first()[0] == 1
+    rows = spark.sql("SELECT lvl_2_cat, lvl_3_cat, action FROM events_enriched ORDER BY timestamp").collect()
+    assert [(r[0], r[1], r[2]) for r in rows] == [(7, 9, "favAdd"), (7, 9, "view")]

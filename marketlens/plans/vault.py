@@ -193,3 +193,14 @@ QUALIFY row_number() OVER (PARTITION BY post_hash_key, load_dt ORDER BY fetched_
 
 KEY_VIOLATIONS_SQL = f"""WITH {_STAGE_SQL}
 SELECT id, load_dt, count(*) AS n FROM stage GROUP BY id, load_dt HAVING count(*) > 1 OR id IS NULL OR load_dt IS NULL"""
+
+VAULT_LOAD_SQL = f"""WITH {_STAGE_SQL},
+hp AS (SELECT DISTINCT md5(CAST(user_id AS VARCHAR) || '_' || CAST(id AS VARCHAR)) AS k, load_dt FROM stage),
+hu AS (SELECT DISTINCT md5(CAST(user_id AS VARCHAR)) AS k, load_dt FROM stage),
+ln AS (SELECT DISTINCT md5(CAST(user_id AS VARCHAR) || '_' || CAST(id AS VARCHAR)) AS k, md5(CAST(user_id AS VARCHAR)) AS u, load_dt FROM stage),
+sp AS (SELECT DISTINCT md5(CAST(user_id AS VARCHAR) || '_' || CAST(id AS VARCHAR)) AS k, load_dt FROM stage)
+SELECT '{STAGE}' AS table_name, load_dt, count(*) AS rows FROM stage GROUP BY load_dt
+UNION ALL SELECT '{HUB_POST}', load_dt, count(*) FROM hp GROUP BY load_dt
+UNION ALL SELECT '{HUB_USER}', load_dt, count(*) FROM hu GROUP BY load_dt
+UNION ALL SELECT '{LINK_POST_USER}', load_dt, count(*) FROM ln GROUP BY load_dt
+UNION ALL SELECT '{SAT_POST}', load_dt, count(*) FROM sp GROUP BY load_dt"""

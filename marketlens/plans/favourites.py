@@ -267,7 +267,7 @@ def load_item_events(raw: DataFrame, table: str = EVENTS_TABLE, path: str | None
     spark = raw.sparkSession
     path = path or table_path(spark, table)
     formatted = format_events(raw)
-    written = write_table(formatted, table, path, partition_by=["action_date"], sort_by=["timestamp"])
+    written = write_table(formatted, table, path, partition_by=["action_date"], sort_by=["timestamp"], cluster=True)
     nulls = written.where(F.col("user_id").isNull() | F.col("item_id").isNull()).count()
     log.info("formatted events: %d rows with a NULL id", nulls)
     spark.sql(f"ALTER TABLE `{table}` SET TBLPROPERTIES ('null_id_rows' = '{nulls}')")

@@ -18,14 +18,19 @@ def _quote(name: str) -> str:
 
 
 def write_table(df: DataFrame, name: str, path: str, partition_by: Sequence[str] = (),
-                sort_by: Sequence[str] = (), mode: str = "overwrite") -> DataFrame:
+                sort_by: Sequence[str] = (), mode: str = "overwrite", cluster: bool = False) -> DataFrame:
     """Write ``df`` as table ``name`` at ``path`` (by default replacing it) and return the table.
 
     ``partition_by`` lays the files out by those columns (queries filtering on
     them read only matching folders); ``sort_by`` sorts rows within each file,
-    so Parquet min/max statistics skip row groups on range filters.
+    so Parquet min/max statistics skip row groups on range filters. With
+    ``cluster``, rows are first range-partitioned on the partition and sort
+    columns: each task then writes a contiguous range, so a folder gets few
+    files with disjoint ranges instead of one small file per task.
     """
     out = df
+    if cluster and (partition_by or sort_by):
+        out = out.repartitionByRange(*partition_by, *sort_by)
     if sort_by:
         out = out.sortWithinPartitions(*partition_by, *sort_by)
     writer = out.write.mode(mode).format("parquet").option("path", path)

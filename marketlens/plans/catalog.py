@@ -159,3 +159,6 @@ SELECT * FROM catalog"""
 SKU_PATHS_SQL = f"""WITH RECURSIVE {CATALOG_CTES_SQL}
 SELECT DISTINCT sku_id, CAST(lvl_0_cat AS VARCHAR) || '-' || CAST(lvl_1_cat AS VARCHAR) || '-' || CAST(lvl_2_cat AS VARCHAR) AS lv3
 FROM catalog"""
+
+# The export's read-back holds exactly the catalog rows.
+EXPORT_CATALOG_CSV_SQL = REFRESH_CATALOG_SQL

@@ -40,10 +40,29 @@ def write_table(df: DataFrame, name: str, path: str, partition_by: Sequence[str]
     return df.sparkSession.table(name)
 
 
+def table_location(spark: SparkSession, name: str) -> str | None:
+    for row in spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(name)}").collect():
+        if row["col_name"] == "Location":
+            return row["data_type"]
+    return None
+
+
+def _same_path(a: str | None, b: str) -> bool:
+    def norm(p: str) -> str:
+        return p.replace("file://", "").replace("file:", "").rstrip("/")
+    return a is not None and norm(a) == norm(b)
+
+
 def ensure_table(spark: SparkSession, name: str, path: str, schema: str, partition_by: Sequence[str] = ()) -> None:
-    """Register an external Parquet table at ``path`` unless it exists, recovering existing partitions."""
+    """Register an external Parquet table at ``path`` unless it is registered there, recovering partitions.
+
+    A table registered at another location (the workspace setting changed) is
+    re-registered at ``path``; dropping an external table keeps its files.
+    """
     if spark.catalog.tableExists(name):
-        return
+        if _same_path(table_location(spark, name), path):
+            return
+        spark.sql(f"DROP TABLE {_quote(name)}")
     parts = f" PARTITIONED BY ({', '.join(_quote(p) for p in partition_by)})" if partition_by else ""
     spark.sql(f"CREATE TABLE IF NOT EXISTS {_quote(name)} ({schema}) USING parquet{parts} LOCATION '{path}'")
     if partition_by:

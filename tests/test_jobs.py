@@ -140,3 +140,12 @@ def test_plans_have_no_python_or_cartesian(spark, odd, run):
     plan = _plan(run(spark, odd))
     for slow in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert slow not in plan
+
+
+def test_tables_follow_the_workspace_setting(spark, odd):
+    from marketlens.sources.tables import ensure_table, table_location
+    first = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    second = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    ensure_table(spark, "t_moving", os.path.join(first, "t"), "a int, d date", partition_by=["d"])
+    ensure_table(spark, "t_moving", os.path.join(second, "t"), "a int, d date", partition_by=["d"])
+    assert table_location(spark, "t_moving").rstrip("/").endswith(os.path.join(second, "t"))

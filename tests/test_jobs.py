@@ -149,3 +149,26 @@ def test_tables_follow_the_workspace_setting(spark, odd):
     ensure_table(spark, "t_moving", os.path.join(first, "t"), "a int, d date", partition_by=["d"])
     ensure_table(spark, "t_moving", os.path.join(second, "t"), "a int, d date", partition_by=["d"])
     assert table_location(spark, "t_moving").rstrip("/").endswith(os.path.join(second, "t"))
+
+
+def test_enrichment_beyond_the_broadcast_bound_gives_the_same_rows(spark, odd):
+    catalog, rows = favourites.materialized_catalog(spark, odd)
+    events = favourites.format_events(favourites.read_raw_events(spark, odd))
+    small = favourites.enrich_events(events, catalog, rows)
+    assert "BroadcastHashJoin" in _plan(small)
+    # A count above the bound adds no broadcast hint; with Spark's own size-based
+    # broadcasting off as well, the join is a sort-merge join.
+    keys = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
+    saved = {k: spark.conf.get(k, None) for k in keys}
+    try:
+        for k in keys:
+            spark.conf.set(k, "-1")
+        large = favourites.enrich_events(events, catalog, 10**9)
+        assert "SortMergeJoin" in _plan(large)
+        assert _rows(small) == _rows(large)
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)

@@ -36,10 +36,6 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def _strip_scheme(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") and not path.startswith("file://") else path
-
-
 def workspace(spark: SparkSession) -> str:
     """Root folder for the tables and stream outputs the jobs maintain."""
     root = spark.conf.get(WORKSPACE_CONF, None)

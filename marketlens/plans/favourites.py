@@ -177,10 +177,19 @@ def net_favourite_scores(enriched: DataFrame) -> DataFrame:
 
 
 def first_event_time(enriched: DataFrame) -> DataFrame:
-    """Each favourite action with the earliest action time of its (user, date, hour, level 3 category)."""
-    w = Window.partitionBy("user_id", "action_date", "action_hour", "lvl_3_cat")
-    return favourite_actions(enriched).select("user_id", "item_id", "lvl_3_cat", "action", "timestamp",
-                                              F.min("timestamp").over(w).alias("first_ts"))
+    """Each favourite action with the earliest action time of its (user, date, hour, level 3 category).
+
+    The minimum is an aggregation (combined map-side, so a hot user or category
+    is reduced before the shuffle) joined back on the group keys, NULL keys
+    included; unlike a window partition, the join's hot partitions can be split
+    by adaptive execution.
+    """
+    keys = ["user_id", "action_date", "action_hour", "lvl_3_cat"]
+    fav = favourite_actions(enriched)
+    firsts = fav.groupBy(*keys).agg(F.min("timestamp").alias("first_ts"))
+    firsts = firsts.select(*[F.col(k).alias(f"_k_{k}") for k in keys], "first_ts")
+    cond = [fav[k].eqNullSafe(firsts[f"_k_{k}"]) for k in keys]
+    return fav.join(firsts, cond, "inner").select("user_id", "item_id", "lvl_3_cat", "action", "timestamp", "first_ts")
 
 
 def user_top_favourites(scores: DataFrame, day, k: int = 5) -> DataFrame:

@@ -170,9 +170,10 @@ def test_mann_whitney_empty_group_is_null(spark):
 def test_running_sum_matches_cumsum_under_skew(spark):
     rnd = random.Random(3)
     rows = [("hot" if rnd.random() < 0.7 else f"g{rnd.randint(0, 4)}", i, rnd.randint(1, 9)) for i in range(3000)]
+    rows += [(None, 5000 + i, 2) for i in range(40)]
     df = spark.createDataFrame(rows, "g string, k long, w long")
     expect, run = {}, {}
-    for g, k, w in sorted(rows, key=lambda x: (x[0], x[1])):
+    for g, k, w in sorted(rows, key=lambda x: (x[0] or "", x[1])):
         run[g] = run.get(g, 0) + w
         expect[(g, k)] = run[g]
     for limit in (None, 10, 1_000_000):

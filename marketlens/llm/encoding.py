@@ -4,7 +4,8 @@ A byte-pair vocabulary merges only inside the pieces that its splitting pattern
 yields, and no such piece holds a visible character followed by white space. A
 text may therefore be cut before any white space that follows a visible
 character without changing its ids. Words repeat a lot, so every cut piece is
-encoded once per worker and looked up afterwards.
+encoded once per worker and looked up afterwards; the first million are kept,
+which are the frequent ones.
 """
 
 from __future__ import annotations
@@ -12,17 +13,18 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Callable, Iterator, Sequence
+from functools import cache
 
 import numpy as np
 
 # White space on which Python and the tokenizer's patterns may disagree, or which is no plain separator.
-_UNUSUAL_SPACE = re.compile("[\x1c-\x1f\x85\xa0  -     　]")
+_UNUSUAL_SPACE = re.compile(r"[\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 _WORDS = re.compile(r"\s*\S+|\s+")
 _SAFE_CUT = re.compile(r"(?<=\S)(?= )")
 
 SEGMENT_CHARS = 1 << 20
 BATCH_CHARS = 1 << 21
-CACHED_PIECES = 400_000
+CACHED_PIECES = 1_000_000
 CACHED_PIECE_CHARS = 64
 
 
@@ -74,23 +76,23 @@ class PieceEncoder:
         yield from self._encode(batch)
 
     def _encode(self, batch: list[tuple[int, list[str]]]) -> Iterator[tuple[int, list]]:
-        if len(self.known) > CACHED_PIECES:
-            self.known = {}
         known = self.known
         new = list(set().union(*(words for _, words in batch)).difference(known))
-        long = []
+        full = len(known) >= CACHED_PIECES
+        passing = new if full else []
         for at in range(0, len(new), 20_000):
             part = new[at:at + 20_000]
             for piece, encoding in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
                 known[piece] = self.value(encoding)
-                if len(piece) > CACHED_PIECE_CHARS:
-                    long.append(piece)
+                if len(piece) > CACHED_PIECE_CHARS and not full:
+                    passing.append(piece)
         for k, words in batch:
             yield k, [known[word] for word in words]
-        for piece in long:
+        for piece in passing:
             del known[piece]
 
 
+@cache  # a worker runs many tasks and keeps what it has encoded
 def count_encoder(path: str) -> Callable[[Sequence[str | None]], list[int]]:
     """A function from texts to their numbers of tokens."""
     encoder = PieceEncoder(path, len)
@@ -111,6 +113,7 @@ def id_dtype(path: str) -> str:
     return "<u2" if Tokenizer.from_file(path).get_vocab_size(with_added_tokens=True) <= 1 << 16 else "<u4"
 
 
+@cache
 def id_encoder(path: str, dtype: str, end_id: int = 0) -> Callable[[Sequence[str | None]], list[bytes]]:
     """A function from texts to their ids, each text's followed by ``end_id``, as packed integers."""
     encoder = PieceEncoder(path, lambda encoding: np.array(encoding.ids, dtype=dtype).tobytes())

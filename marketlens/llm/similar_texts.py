@@ -243,3 +243,16 @@ def _stars(names: np.ndarray, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray,
 def run_similar_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate classes of all documents."""
     return link_similar_texts(spark.read.parquet(f"{data_dir}/documents.parquet"))
+
+
+def drop_similar_texts(docs: DataFrame, similarity: float = MIN_SIMILARITY) -> DataFrame:
+    """``docs`` with one document of each class of :func:`link_similar_texts`, the one with the smallest doc_id.
+
+    Columns stay as they are. Of rows that repeat a doc_id one stays; rows without a doc_id all stay.
+    """
+    classes = materialize(link_similar_texts(docs, similarity), "text-classes")
+    dropped = classes.where("not kept").select("doc_id").distinct()
+    repeated = classes.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    rest = docs.join(dropped, "doc_id", "left_anti")
+    return rest.join(repeated, "doc_id", "left_anti").unionByName(
+        rest.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])).select(*docs.columns)

@@ -35,7 +35,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     def distinct(rows: DataFrame) -> DataFrame:
         return rows.where("a <> b").distinct()
 
-    edges = distinct(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a is not null and b is not null"))
+    edges = materialize(distinct(
+        links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a is not null and b is not null")), "links")
     before = None
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))

@@ -77,18 +77,22 @@ class PieceEncoder:
 
     def _encode(self, batch: list[tuple[int, list[str]]]) -> Iterator[tuple[int, list]]:
         known = self.known
-        new = list(set().union(*(words for _, words in batch)).difference(known))
+        new = set().union(*(words for _, words in batch)).difference(known)
+        # A letter is never merged with the stop or comma after it, so the word may be known without.
+        ended = {piece: core for piece in new
+                 if piece[-1] in ".," and (core := piece.rstrip(".,"))[-1:].isalpha() and core[-1] < "\u0250"}
+        parts = set(ended.values()).union(piece[len(core):] for piece, core in ended.items())
+        whole = list(new.difference(ended).union(parts.difference(known)))
         full = len(known) >= CACHED_PIECES
-        passing = new if full else []
-        for at in range(0, len(new), 20_000):
-            part = new[at:at + 20_000]
-            for piece, encoding in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
+        for at in range(0, len(whole), 20_000):
+            some = whole[at:at + 20_000]
+            for piece, encoding in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
                 known[piece] = self.value(encoding)
-                if len(piece) > CACHED_PIECE_CHARS and not full:
-                    passing.append(piece)
+        for piece, core in ended.items():
+            known[piece] = known[core] + known[piece[len(core):]]
         for k, words in batch:
             yield k, [known[word] for word in words]
-        for piece in passing:
+        for piece in new.union(whole) if full else [piece for piece in whole if len(piece) > CACHED_PIECE_CHARS]:
             del known[piece]
 
 

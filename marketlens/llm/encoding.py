@@ -4,14 +4,15 @@ A byte-pair vocabulary merges only inside the pieces that its splitting pattern
 yields, and no such piece holds a visible character followed by white space. A
 text may therefore be cut before any white space that follows a visible
 character without changing its ids. Words repeat a lot, so every cut piece is
-encoded once per worker and looked up afterwards; the first million are kept,
-which are the frequent ones.
+looked up once a worker has met it twice; words that occur once would only fill
+its memory.
 """
 
 from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Callable, Iterator, Sequence
 from functools import cache
 
@@ -24,8 +25,9 @@ _SAFE_CUT = re.compile(r"(?<=\S)(?= )")
 
 SEGMENT_CHARS = 1 << 20
 BATCH_CHARS = 1 << 21
-CACHED_PIECES = 1_000_000
+CACHED_PIECES = 600_000
 CACHED_PIECE_CHARS = 64
+SEEN_SLOTS = 1 << 24
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -62,6 +64,7 @@ class PieceEncoder:
         self.tokenizer.no_padding()
         self.value = value
         self.known: dict = {}
+        self.seen = bytearray(SEEN_SLOTS)
 
     def __call__(self, texts: Sequence[str | None]) -> Iterator[tuple[int, list]]:
         """Yield (position of the text, values of its next pieces), batched by characters."""
@@ -83,7 +86,6 @@ class PieceEncoder:
                  if piece[-1] in ".," and (core := piece.rstrip(".,"))[-1:].isalpha() and core[-1] < "\u0250"}
         parts = set(ended.values()).union(piece[len(core):] for piece, core in ended.items())
         whole = list(new.difference(ended).union(parts.difference(known)))
-        full = len(known) >= CACHED_PIECES
         for at in range(0, len(whole), 20_000):
             some = whole[at:at + 20_000]
             for piece, encoding in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
@@ -92,8 +94,12 @@ class PieceEncoder:
             known[piece] = known[core] + known[piece[len(core):]]
         for k, words in batch:
             yield k, [known[word] for word in words]
-        for piece in new.union(whole) if full else [piece for piece in whole if len(piece) > CACHED_PIECE_CHARS]:
-            del known[piece]
+        seen = self.seen
+        for piece in new.union(whole):
+            slot = hash(piece) % SEEN_SLOTS
+            if not seen[slot] or len(piece) > CACHED_PIECE_CHARS or len(known) > CACHED_PIECES:
+                seen[slot] = 1
+                del known[piece]
 
 
 @cache  # a worker runs many tasks and keeps what it has encoded
@@ -120,7 +126,8 @@ def id_dtype(path: str) -> str:
 @cache
 def id_encoder(path: str, dtype: str, end_id: int = 0) -> Callable[[Sequence[str | None]], list[bytes]]:
     """A function from texts to their ids, each text's followed by ``end_id``, as packed integers."""
-    encoder = PieceEncoder(path, lambda encoding: np.array(encoding.ids, dtype=dtype).tobytes())
+    code = np.dtype(dtype).char  # of a machine's own byte order, which is little-endian wherever Spark runs
+    encoder = PieceEncoder(path, lambda encoding: array(code, encoding.ids).tobytes())
     end = np.array([end_id], dtype=dtype).tobytes()
 
     def encode(texts: Sequence[str | None]) -> list[bytes]:

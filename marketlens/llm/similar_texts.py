@@ -251,8 +251,10 @@ def drop_similar_texts(docs: DataFrame, similarity: float = MIN_SIMILARITY) -> D
     Columns stay as they are. Of rows that repeat a doc_id one stays; rows without a doc_id all stay.
     """
     classes = materialize(link_similar_texts(docs, similarity), "text-classes")
-    dropped = classes.where("not kept").select("doc_id").distinct()
-    repeated = classes.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    # Small enough lists of ids are sent to the texts; beyond the bound the join shuffles both.
+    dropped = broadcast_if_small(materialize(classes.where("not kept").select("doc_id").distinct(), "dropped"))
+    repeated = broadcast_if_small(materialize(
+        classes.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated"))
     rest = docs.join(dropped, "doc_id", "left_anti")
     return rest.join(repeated, "doc_id", "left_anti").unionByName(
         rest.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])).select(*docs.columns)

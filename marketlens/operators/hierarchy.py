@@ -41,7 +41,7 @@ def flatten_hierarchy(tree: DataFrame, root_cat: int = 0, max_depth: int = 100,
     tree.select(F.col(id_col).cast("long").alias("row_id"), F.col(parent_col).cast("long").alias("parent_id"),
                 F.col(cat_col).cast("long").alias("cat_id")).createOrReplaceTempView(view)
     walked = spark.sql(f"""
-        WITH RECURSIVE walk(row_id, cat_id, cat_level, parent_cat_id, cat_path) MAX RECURSION LEVEL {int(max_depth)} AS (
+        WITH RECURSIVE walk(row_id, cat_id, cat_level, parent_cat_id, cat_path) MAX RECURSION LEVEL {int(max_depth) + 2} AS (
           SELECT row_id, cat_id, 0, CAST({int(root_cat)} AS BIGINT), CAST(cat_id AS STRING)
           FROM {view} WHERE cat_id = {int(root_cat)}
           UNION ALL
@@ -51,7 +51,10 @@ def flatten_hierarchy(tree: DataFrame, root_cat: int = 0, max_depth: int = 100,
         SELECT row_id, cat_id, CAST(cat_level AS INT) AS cat_level, parent_cat_id, cat_path FROM walk""")
     checkpoint_dir(spark)
     try:
-        return walked.checkpoint(eager=True)
+        reached = walked.checkpoint(eager=True)
+        if not reached.where(F.col("cat_level") > max_depth).isEmpty():
+            raise HierarchyTooDeep(f"category walk exceeds {max_depth} levels")
+        return reached
     except Exception as err:
         if "RECURSION_LEVEL_LIMIT_EXCEEDED" in str(err):
             raise HierarchyTooDeep(f"category walk exceeds {max_depth} levels") from err

@@ -160,9 +160,9 @@ def conversion_sample(orders: DataFrame, visitors: DataFrame, abnormal: DataFram
     totals = (unique_visitors(visitors).join(control_dates, "date", "left_semi")
               .groupBy("group").agg(F.sum("visitors").alias("_v")))
     zeros = (per_buyer.groupBy("group").agg(F.count(F.lit(1)).alias("_buyers"))
-             .join(totals, "group", "left")
+             .join(totals, "group", "full")
              .select("group", F.lit(0).cast("long").alias("orders"),
-                     (F.coalesce(F.col("_v"), F.lit(0)) - F.col("_buyers")).cast("long").alias("weight"))
+                     (F.coalesce(F.col("_v"), F.lit(0)) - F.coalesce(F.col("_buyers"), F.lit(0))).cast("long").alias("weight"))
              .where(F.col("weight") > 0))
     abnormal = abnormal if abnormal is not None else abnormal_users(orders)
 

@@ -13,16 +13,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.session import checkpoint_dir, configure, table_path
-from marketlens.sources.tables import ensure_table, replace_partitions
-from marketlens.tables import read_table
+from marketlens.session import configure, source_tag, table_path
+from marketlens.sources.tables import ensure_table
+from marketlens.tables import read_table, table_file
 
 RECEIPTS_TABLE = "receipts"
 REJECTS_TABLE = "receipt_rejects"
+LINE_KEY = ["source_file", "line_no"]
 
-INT_PATTERN = r"^-?[0-9]+$"
-MONEY_PATTERN = r"^-?[0-9]{1,17}(\.[0-9]{1,2})?$"
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+INT_PATTERN = r"^-?[0-9]+\z"
+MONEY_PATTERN = r"^-?[0-9]{1,17}(\.[0-9]{1,2})?\z"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 DATE_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 # Column rules in check order: (column, kind, required, max length).
@@ -98,16 +99,20 @@ def receipt_rejects(checked: DataFrame) -> DataFrame:
 
 
 def load_receipts(lines: DataFrame, table: str = RECEIPTS_TABLE, rejects: str = REJECTS_TABLE) -> DataFrame:
-    """Load valid lines into the receipts table and invalid ones into the reject table, per source file."""
+    """Append valid lines to the receipts table and invalid ones to the reject table; returns the receipts of the files in ``lines``.
+
+    A line that either table has already, by source file and line number, is not
+    appended again, so batches of one file add up and repeated ones change nothing.
+    """
     spark = lines.sparkSession
-    checkpoint_dir(spark)
-    checked = check_receipts(lines).checkpoint(eager=True)
-    files = [r[0] for r in checked.select("source_file").distinct().collect()]
-    ensure_table(spark, table, table_path(spark, table), RECEIPTS_SCHEMA, partition_by=["source_file"])
-    ensure_table(spark, rejects, table_path(spark, rejects), REJECTS_SCHEMA, partition_by=["source_file"])
-    replace_partitions(typed_receipts(checked), table, "source_file", files)
-    replace_partitions(receipt_rejects(checked), rejects, "source_file", files)
-    return spark.table(table).where(F.col("source_file").isin(files)).select(*OUTPUT_COLUMNS)
+    checked = check_receipts(lines)
+    for name, schema, rows in ((table, RECEIPTS_SCHEMA, typed_receipts(checked)), (rejects, REJECTS_SCHEMA, receipt_rejects(checked))):
+        ensure_table(spark, name, table_path(spark, name), schema, partition_by=[])
+        known = spark.table(name)
+        new = rows.dropDuplicates(LINE_KEY).join(known.select(*LINE_KEY), LINE_KEY, "left_anti")
+        new.select(*known.columns).write.insertInto(name)
+        spark.catalog.refreshTable(name)
+    return spark.table(table).join(lines.select("source_file").distinct(), "source_file", "left_semi").select(*OUTPUT_COLUMNS)
 
 
 # ----------------------------------------------------------------------------- jobs over a data folder
@@ -118,7 +123,8 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_load_receipts(spark, data_dir):
-    return load_receipts(_lines(spark, data_dir))
+    tag = source_tag(spark, table_file(data_dir, "receipt_csv"))  # other lines may use the same file names
+    return load_receipts(_lines(spark, data_dir), f"{RECEIPTS_TABLE}_{tag}", f"{REJECTS_TABLE}_{tag}")
 
 
 def run_receipt_rejects(spark, data_dir):

@@ -5,25 +5,23 @@ of the fetch at midnight). A batch lands in staging unchanged, then feeds a
 post hub and a user hub (MD5 hash keys), the post-user link and the post
 satellite. There is no change detection: every load snapshots every post.
 
-Loading a batch replaces that batch's ``load_date`` partition in every table,
-so a repeated load leaves the same tables. Staging keys are checked before any
-write, and the batch is recorded in the load log last: readers that go through
-:func:`read_vault_table` only see batches whose load finished.
+Target keys are checked before any write, and a batch is recorded in the load log
+after all its tables: readers that go through :func:`read_vault_table` only see
+batches whose load finished. A finished batch is not loaded again; one that broke
+off is written anew, replacing its ``load_date`` partitions.
 """
 
 from __future__ import annotations
 
-import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions.ids import hash_key
-from marketlens.session import checkpoint_dir, configure, table_path
+from marketlens.session import configure, source_tag, table_path
 from marketlens.sources.tables import ensure_table, replace_partitions
-from marketlens.tables import POSTS_SCHEMA, read_table
-
-log = logging.getLogger(__name__)
+from marketlens.tables import POSTS_SCHEMA, read_table, table_file
 
 STAGE = "stg_post"
 HUB_POST = "dds_hub_post"
@@ -38,9 +36,20 @@ TABLE_SCHEMAS = {
     HUB_USER: "user_hash_key string, load_dt timestamp, load_date date",
     LINK_POST_USER: "post_hash_key string, user_hash_key string, load_dt timestamp, load_date date",
     SAT_POST: "post_hash_key string, load_dt timestamp, title string, body string, load_date date",
-    LOAD_LOG: "load_dt timestamp, stage_rows bigint, key_violations bigint, load_date date",
+    LOAD_LOG: "load_dt timestamp, stage_rows bigint, load_date date",
+}
+
+TARGET_KEYS = {
+    HUB_POST: ["post_hash_key", "load_dt"],
+    HUB_USER: ["user_hash_key", "load_dt"],
+    LINK_POST_USER: ["post_hash_key", "user_hash_key", "load_dt"],
+    SAT_POST: ["post_hash_key", "load_dt"],
 }
 
+# The tables' names in the vault's model, by their names in the catalog.
+REPORTED_NAMES = {STAGE: "stg.post", HUB_POST: "dds.hub_post", HUB_USER: "dds.hub_user", LINK_POST_USER: "dds.lnk_post_user",
+                  SAT_POST: "dds.sat_post"}
+
 
 def stage_records(posts: DataFrame) -> DataFrame:
     """Every landed record with its batch load time (UTC date of the fetch at 00:00)."""
@@ -100,39 +109,48 @@ def vault_tables(posts: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def load_vault(posts: DataFrame) -> DataFrame:
-    """Load the batches in ``posts`` into all vault tables and record them; returns (table_name, load_dt, rows)."""
+class KeyViolation(ValueError):
+    """A vault table would get a key twice or without a value."""
+
+
+def check_target_keys(tables: dict[str, DataFrame]) -> None:
+    """Raise :class:`KeyViolation` when rows for a hub, the link or the satellite repeat a key or lack one."""
+    for name, keys in TARGET_KEYS.items():
+        missing = F.greatest(*(F.col(k).isNull() for k in keys))
+        if not tables[name].groupBy(*keys).count().where((F.col("count") > 1) | missing).isEmpty():
+            raise KeyViolation(f"{REPORTED_NAMES[name]}: repeated or missing keys in {', '.join(keys)}")
+
+
+def load_vault(posts: DataFrame, vault: str = "") -> DataFrame:
+    """Load the batches in ``posts`` that no finished load has; returns (table_name, load_dt, row_count) for all of them.
+
+    ``vault`` ends the names of the tables, for vaults kept apart. Nothing is
+    written when a key check fails, and a batch is logged after all its tables.
+    """
     spark = posts.sparkSession
-    checkpoint_dir(spark)
-    landed = posts.checkpoint(eager=True)
-    tables = vault_tables(landed)
-    stage = tables[STAGE]
-    violations = key_violations(stage).groupBy("load_dt").agg(F.count(F.lit(1)).alias("key_violations"))
-    batches = stage.groupBy("load_dt").agg(F.count(F.lit(1)).alias("stage_rows")).join(violations, "load_dt", "left")
-    batches = batches.select("load_dt", "stage_rows", F.coalesce("key_violations", F.lit(0)).cast("long")
-                             .alias("key_violations")).checkpoint(eager=True)
-    load_dates = sorted({r["load_dt"].date() for r in batches.select("load_dt").collect()})
-    flagged = batches.where(F.col("key_violations") > 0).count()
-    if flagged:
-        log.warning("vault load: %d batches have repeated or NULL staging keys", flagged)
-    for name, df in tables.items():
-        ensure_table(spark, name, table_path(spark, "vault", name), TABLE_SCHEMAS[name], partition_by=["load_date"])
-        replace_partitions(df.withColumn("load_date", F.to_date("load_dt")), name, "load_date", load_dates)
-    ensure_table(spark, LOAD_LOG, table_path(spark, "vault", LOAD_LOG), TABLE_SCHEMAS[LOAD_LOG], partition_by=["load_date"])
-    replace_partitions(batches.withColumn("load_date", F.to_date("load_dt")), LOAD_LOG, "load_date", load_dates)
-    summary = [read_vault_table(spark, name).where(F.col("load_date").isin(load_dates))
-               .groupBy("load_dt").agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "load_dt", "rows")
-               for name in tables]
-    out = summary[0]
-    for s in summary[1:]:
-        out = out.unionByName(s)
-    return out
-
-
-def read_vault_table(spark: SparkSession, name: str) -> DataFrame:
+    for name, schema in TABLE_SCHEMAS.items():
+        ensure_table(spark, name + vault, table_path(spark, "vault", name + vault), schema, partition_by=["load_date"])
+    day = F.to_date("fetched_at")
+    # One row per batch, not per post.
+    dates = [r[0] for r in posts.select(day).distinct().collect()]
+    finished = {r[0] for r in spark.table(LOAD_LOG + vault).select("load_date").distinct().collect()}
+    new = [d for d in dates if d not in finished]
+    if new:
+        tables = vault_tables(posts.where(day.isin(new)))
+        check_target_keys(tables)
+        batches = tables[STAGE].groupBy("load_dt").agg(F.count(F.lit(1)).alias("stage_rows"))
+        for name, df in (*tables.items(), (LOAD_LOG, batches)):
+            replace_partitions(df.withColumn("load_date", F.to_date("load_dt")), name + vault, "load_date", new)
+    counts = [read_vault_table(spark, name, vault).where(F.col("load_date").isin(dates)).groupBy("load_dt")
+              .agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(shown).alias("table_name"), "load_dt", "row_count")
+              for name, shown in REPORTED_NAMES.items()]
+    return reduce(DataFrame.unionByName, counts)
+
+
+def read_vault_table(spark: SparkSession, name: str, vault: str = "") -> DataFrame:
     """A vault table restricted to loads recorded as finished in the load log."""
-    done = spark.table(LOAD_LOG).select("load_date").distinct()
-    return spark.table(name).join(F.broadcast(done), "load_date", "left_semi")
+    done = spark.table(LOAD_LOG + vault).select("load_date").distinct()
+    return spark.table(name + vault).join(F.broadcast(done), "load_date", "left_semi")
 
 
 # ----------------------------------------------------------------------------- jobs over a data folder
@@ -168,7 +186,8 @@ def run_key_violations(spark, data_dir):
 
 
 def run_vault_load(spark, data_dir):
-    return load_vault(_posts(spark, data_dir))
+    # Another table's loads have the same dates, so each table fills a vault of its own.
+    return load_vault(_posts(spark, data_dir), f"_{source_tag(spark, table_file(data_dir, 'posts'))}")
 
 
 # ----------------------------------------------------------------------------- reference SQL (DuckDB)
@@ -199,8 +218,8 @@ hp AS (SELECT DISTINCT md5(CAST(user_id AS VARCHAR) || '_' || CAST(id AS VARCHAR
 hu AS (SELECT DISTINCT md5(CAST(user_id AS VARCHAR)) AS k, load_dt FROM stage),
 ln AS (SELECT DISTINCT md5(CAST(user_id AS VARCHAR) || '_' || CAST(id AS VARCHAR)) AS k, md5(CAST(user_id AS VARCHAR)) AS u, load_dt FROM stage),
 sp AS (SELECT DISTINCT md5(CAST(user_id AS VARCHAR) || '_' || CAST(id AS VARCHAR)) AS k, load_dt FROM stage)
-SELECT '{STAGE}' AS table_name, load_dt, count(*) AS rows FROM stage GROUP BY load_dt
-UNION ALL SELECT '{HUB_POST}', load_dt, count(*) FROM hp GROUP BY load_dt
-UNION ALL SELECT '{HUB_USER}', load_dt, count(*) FROM hu GROUP BY load_dt
-UNION ALL SELECT '{LINK_POST_USER}', load_dt, count(*) FROM ln GROUP BY load_dt
-UNION ALL SELECT '{SAT_POST}', load_dt, count(*) FROM sp GROUP BY load_dt"""
+SELECT '{REPORTED_NAMES[STAGE]}' AS table_name, load_dt, count(*) AS row_count FROM stage GROUP BY load_dt
+UNION ALL SELECT '{REPORTED_NAMES[HUB_POST]}', load_dt, count(*) FROM hp GROUP BY load_dt
+UNION ALL SELECT '{REPORTED_NAMES[HUB_USER]}', load_dt, count(*) FROM hu GROUP BY load_dt
+UNION ALL SELECT '{REPORTED_NAMES[LINK_POST_USER]}', load_dt, count(*) FROM ln GROUP BY load_dt
+UNION ALL SELECT '{REPORTED_NAMES[SAT_POST]}', load_dt, count(*) FROM sp GROUP BY load_dt"""

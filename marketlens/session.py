@@ -60,6 +60,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or target
 
 
+def source_tag(spark: SparkSession, path: str) -> str:
+    """A short name for the files at ``path`` as they are now: it changes when one is replaced."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files, found = folder.getFileSystem(spark._jsc.hadoopConfiguration()).listFiles(folder, True), []
+    while files.hasNext():
+        file = files.next()
+        found.append(f"{file.getPath()} {file.getLen()} {file.getModificationTime()}")
+    return hashlib.sha1("\n".join([path, *sorted(found)]).encode()).hexdigest()[:12]
+
+
 def stream_state_path(spark: SparkSession, job: str, source: str) -> str:
     """Folder for one streaming job's checkpoint and outputs, keyed by its source.
 

@@ -55,12 +55,16 @@ def read_json_array(spark: SparkSession, path: str, schema: T.StructType, timest
     return reader.json(path).select(*schema.fieldNames())
 
 
+# Keep edge white space, quotes and line ends of values as they are.
+EXACT_CSV = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "escape": '"'}
+
+
 def export_csv(df: DataFrame, path: str) -> str:
     """Write ``df`` as headerless CSV into ``path``, replacing an earlier export there."""
-    df.write.mode("overwrite").option("header", False).csv(path)
+    df.write.mode("overwrite").option("header", False).options(**EXACT_CSV).csv(path)
     return path
 
 
 def read_csv_by_position(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     """Read headerless CSV whose columns are in the order of ``schema``."""
-    return spark.read.schema(schema).option("header", False).option("mode", "FAILFAST").csv(path)
+    return spark.read.schema(schema).option("header", False).option("mode", "FAILFAST").options(**EXACT_CSV, multiLine="true").csv(path)

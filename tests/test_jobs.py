@@ -71,7 +71,7 @@ def test_vault_load_is_repeatable(spark, odd):
     first = _rows(vault.load_vault(posts))
     second = _rows(vault.load_vault(posts))
     assert first == second
-    stage_rows = sum(int(r[2]) for r in first if r[0] == vault.STAGE)
+    stage_rows = sum(int(r[2]) for r in first if r[0] == vault.REPORTED_NAMES[vault.STAGE])
     assert stage_rows == posts.count()
 
 

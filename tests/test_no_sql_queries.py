@@ -83,12 +83,12 @@ def test_publish_user_rankings_lists_the_rankings(spark, sf):
 def test_vault_load_summary_counts_each_table(spark, sf):
     summary = {}
     for r in vault.run_vault_load(spark, sf).collect():
-        summary[r["table_name"]] = summary.get(r["table_name"], 0) + r["rows"]
-    assert summary[vault.STAGE] == vault.run_stage_posts(spark, sf).count()
-    assert summary[vault.HUB_POST] == vault.run_hub_posts(spark, sf).count()
-    assert summary[vault.HUB_USER] == vault.run_hub_users(spark, sf).count()
-    assert summary[vault.LINK_POST_USER] == vault.run_link_post_user(spark, sf).count()
-    assert summary[vault.SAT_POST] == vault.run_sat_posts(spark, sf).count()
+        summary[r["table_name"]] = summary.get(r["table_name"], 0) + r["row_count"]
+    assert summary[vault.REPORTED_NAMES[vault.STAGE]] == vault.run_stage_posts(spark, sf).count()
+    assert summary[vault.REPORTED_NAMES[vault.HUB_POST]] == vault.run_hub_posts(spark, sf).count()
+    assert summary[vault.REPORTED_NAMES[vault.HUB_USER]] == vault.run_hub_users(spark, sf).count()
+    assert summary[vault.REPORTED_NAMES[vault.LINK_POST_USER]] == vault.run_link_post_user(spark, sf).count()
+    assert summary[vault.REPORTED_NAMES[vault.SAT_POST]] == vault.run_sat_posts(spark, sf).count()
 
 
 def test_write_topic_round_trip(spark, sf):

@@ -93,7 +93,7 @@ class PieceEncoder:
         for piece, core in ended.items():
             known[piece] = known[core] + known[piece[len(core):]]
         for k, words in batch:
-            yield k, [known[word] for word in words]
+            yield k, list(map(known.__getitem__, words))
         seen = self.seen
         for piece in new.union(whole):
             slot = hash(piece) % SEEN_SLOTS

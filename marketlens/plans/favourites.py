@@ -32,6 +32,7 @@ from marketlens.operators.running import global_row_number
 from marketlens.operators.topk import top_k_per_group
 from marketlens.plans.catalog import CATALOG_CTES_SQL, build_catalog, sku_paths
 from marketlens.session import checkpoint_dir, configure, table_path
+from marketlens.sources.files import read_json_lines
 from marketlens.sources.tables import ensure_table, replace_partitions, write_table
 from marketlens.tables import ITEM_EVENTS_SCHEMA, read_table
 
@@ -43,6 +44,7 @@ VIEW = "view"
 FAV_ACTIONS = (FAV_ADD, FAV_REMOVE)
 
 EVENTS_TABLE = "item_events_formatted"
+EVENT_LINES_TABLE = "item_event_lines_formatted"
 FAV_SERVING_TABLE = "serving_fav_top"
 USER_SERVING_TABLE = "serving_user_rankings"
 
@@ -203,14 +205,59 @@ def user_top_favourites(scores: DataFrame, day, k: int = 5) -> DataFrame:
     return ranked.select("user_id", "action_hour", "rank", "lvl_3_cat", "score", "first_add_ts")
 
 
-def user_top_views(enriched: DataFrame, day, k: int = 10) -> DataFrame:
-    """Per (user, hour) of ``day``: top ``k`` viewed level 3 categories by views, then first view, then category."""
-    views = (enriched.where((F.col("action") == VIEW) & (F.col("action_date") == F.lit(_day(day))))
-             .groupBy("user_id", "action_hour", "lvl_3_cat")
+def user_top_views_history(enriched: DataFrame, k: int = 10) -> DataFrame:
+    """Per (user, date, hour): top ``k`` viewed level 3 categories by views, then first view, then category."""
+    views = (enriched.where(F.col("action") == VIEW).groupBy("user_id", "action_date", "action_hour", "lvl_3_cat")
              .agg(F.count(F.lit(1)).alias("views"), F.min("timestamp").alias("first_ts")))
-    ranked = top_k_per_group(views, ["user_id", "action_hour"],
+    ranked = top_k_per_group(views, ["user_id", "action_date", "action_hour"],
                              [F.col("views").desc(), F.col("first_ts").asc(), F.col("lvl_3_cat").asc()], k)
-    return ranked.select("user_id", "action_hour", "rank", "lvl_3_cat", "views", "first_ts")
+    return ranked.select("user_id", "action_date", "action_hour", "rank", "lvl_3_cat", "views", "first_ts")
+
+
+def user_top_views(enriched: DataFrame, day, k: int = 10) -> DataFrame:
+    """One day of :func:`user_top_views_history`."""
+    return user_top_views_history(enriched.where(F.col("action_date") == F.lit(_day(day))), k).drop("action_date")
+
+
+def current_favourites(events: DataFrame) -> DataFrame:
+    """Each (user, item) that is a favourite at the end of the log, and since when.
+
+    An item is one when it was added after its latest removal (at equal times the
+    removal wins); ``since`` is the first add after that removal. Both steps
+    aggregate before they shuffle, and the join between them can be split where
+    one user or item is hot.
+    """
+    known = events.where(F.col("user_id").isNotNull() & F.col("item_id").isNotNull())
+    removed = (known.where(F.col("action") == FAV_REMOVE).groupBy("user_id", "item_id")
+               .agg(F.max("timestamp").alias("removed_at")))
+    added = known.where(F.col("action") == FAV_ADD).join(removed, ["user_id", "item_id"], "left")
+    return (added.where(F.col("removed_at").isNull() | (F.col("timestamp") > F.col("removed_at")))
+            .groupBy("user_id", "item_id").agg(F.min("timestamp").alias("since")))
+
+
+def related_categories(enriched: DataFrame, k: int = 10) -> DataFrame:
+    """For each level 3 category the ``k`` others whose favouriting users overlap most with its own.
+
+    Similarity is shared users over users of either category. Repeated adds are
+    reduced to one row per user and category first, so a user yields at most one
+    pair per two categories of the catalog, however many events they have.
+    """
+    users = (enriched.where((F.col("action") == FAV_ADD) & F.col("user_id").isNotNull() & (F.col("lvl_3_cat") != 0))
+             .select("user_id", "lvl_3_cat").distinct())
+    sizes = users.groupBy("lvl_3_cat").agg(F.count(F.lit(1)).alias("users"))
+    others = users.select("user_id", F.col("lvl_3_cat").alias("related_cat"))
+    shared = (users.join(others, "user_id").where(F.col("lvl_3_cat") < F.col("related_cat"))
+              .groupBy("lvl_3_cat", "related_cat").agg(F.count(F.lit(1)).alias("shared_users")))
+    rated = (shared.join(sizes, "lvl_3_cat")
+             .join(sizes.select(F.col("lvl_3_cat").alias("related_cat"), F.col("users").alias("related_users")), "related_cat")
+             .withColumn("similarity", F.col("shared_users") / (F.col("users") + F.col("related_users") - F.col("shared_users"))))
+    # Similarity is the same in both directions, so each pair is counted once and listed twice.
+    ends = F.array(F.struct(F.col("lvl_3_cat").alias("a"), F.col("related_cat").alias("b")),
+                   F.struct(F.col("related_cat").alias("a"), F.col("lvl_3_cat").alias("b")))
+    both = rated.select(F.explode(ends).alias("pair"), "shared_users", "similarity").select(
+        F.col("pair.a").alias("lvl_3_cat"), F.col("pair.b").alias("related_cat"), "shared_users", "similarity")
+    ranked = top_k_per_group(both, ["lvl_3_cat"], [F.col("similarity").desc(), F.col("related_cat").asc()], k)
+    return ranked.select("lvl_3_cat", "rank", "related_cat", "shared_users", "similarity")
 
 
 def day_fav_actions(events: DataFrame, day, actions=FAV_ACTIONS) -> DataFrame:
@@ -283,6 +330,11 @@ def load_item_events(raw: DataFrame, table: str = EVENTS_TABLE, path: str | None
     return written.select(*FORMATTED_COLUMNS)
 
 
+def load_event_lines(spark: SparkSession, path: str, table: str = EVENT_LINES_TABLE) -> DataFrame:
+    """Load files of one JSON object per event, in any field order, as :func:`load_item_events` does."""
+    return load_item_events(read_json_lines(spark, path, ITEM_EVENTS_SCHEMA), table)
+
+
 def fav_serving_rows(enriched: DataFrame, start, end, k: int = 5) -> DataFrame:
     """Hourly top ``k`` level 2 categories of days ``start..end`` as keyed, unordered sets."""
     counts = hourly_category_counts(enriched, FAV_ADD, 2)
@@ -425,6 +477,19 @@ def run_user_top_views(spark: SparkSession, data_dir: str) -> DataFrame:
     return user_top_views(enriched, REPORT_DAY, 10)
 
 
+def run_user_top_views_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return user_top_views_history(enriched_from_dir(spark, data_dir, actions=[VIEW]))
+
+
+def run_current_favourites(spark: SparkSession, data_dir: str) -> DataFrame:
+    configure(spark)
+    return current_favourites(format_events(restrict_days(read_raw_events(spark, data_dir), actions=FAV_ACTIONS)))
+
+
+def run_related_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    return related_categories(enriched_from_dir(spark, data_dir, actions=[FAV_ADD]))
+
+
 def run_day_fav_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     configure(spark)
     raw = restrict_days(read_raw_events(spark, data_dir), REPORT_DAY, REPORT_DAY, FAV_ACTIONS)
@@ -554,6 +619,35 @@ SELECT user_id, action_hour, rank, lvl_3_cat, views, first_ts FROM (
   SELECT *, CAST(row_number() OVER (PARTITION BY user_id, action_hour ORDER BY views DESC, first_ts, lvl_3_cat) AS INTEGER) AS rank FROM v)
 WHERE rank <= 10"""
 
+USER_TOP_VIEWS_HISTORY_SQL = f"""{_WITH},
+v AS (
+  SELECT user_id, action_date, action_hour, lvl_3_cat, count(*) AS views, min(timestamp) AS first_ts
+  FROM enr WHERE action = 'view' GROUP BY 1, 2, 3, 4
+)
+SELECT user_id, action_date, action_hour, CAST(rank AS INTEGER) AS rank, lvl_3_cat, views, first_ts FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_id, action_date, action_hour ORDER BY views DESC, first_ts, lvl_3_cat) AS rank FROM v)
+WHERE rank <= 10"""
+
+CURRENT_FAVOURITES_SQL = f"""{_WITH},
+f AS (
+  SELECT user_id, item_id, action, timestamp, max(CASE WHEN action = 'favRemove' THEN timestamp END) OVER (PARTITION BY user_id, item_id) AS removed_at
+  FROM fmt WHERE action IN ('favAdd', 'favRemove') AND user_id IS NOT NULL AND item_id IS NOT NULL
+)
+SELECT user_id, item_id, min(timestamp) AS since FROM f
+WHERE action = 'favAdd' AND (removed_at IS NULL OR timestamp > removed_at) GROUP BY user_id, item_id"""
+
+RELATED_CATEGORIES_SQL = f"""{_WITH},
+u AS (SELECT DISTINCT user_id, lvl_3_cat AS cat FROM enr WHERE action = 'favAdd' AND user_id IS NOT NULL AND lvl_3_cat <> 0),
+n AS (SELECT cat, count(*) AS users FROM u GROUP BY cat),
+s AS (SELECT a.cat AS cat, b.cat AS other, count(*) AS shared FROM u a JOIN u b ON a.user_id = b.user_id AND a.cat <> b.cat GROUP BY 1, 2),
+r AS (
+  SELECT s.cat, s.other, s.shared, CAST(s.shared AS DOUBLE) / (x.users + y.users - s.shared) AS similarity
+  FROM s JOIN n x ON x.cat = s.cat JOIN n y ON y.cat = s.other
+)
+SELECT cat AS lvl_3_cat, CAST(rank AS INTEGER) AS rank, other AS related_cat, shared AS shared_users, similarity FROM (
+  SELECT *, row_number() OVER (PARTITION BY cat ORDER BY similarity DESC, other) AS rank FROM r)
+WHERE rank <= 10"""
+
 DAY_FAV_ACTIONS_SQL = f"""{_WITH}
 SELECT user_id, item_id, action, timestamp, action_date, action_hour FROM fmt
 WHERE action_date = DATE '2024-03-05' AND action IN ('favAdd', 'favRemove')"""

@@ -19,6 +19,8 @@ from marketlens.session import configure, table_path
 from marketlens.sources.tables import truncate_table, write_table
 from marketlens.tables import CLICKSTREAM_SCHEMA, read_table
 
+VIEW = "itemViewEvent"
+CART = "addToCartEvent"
 BUY = "itemBuyEvent"
 KPI_FIELDS = ("revenue", "visitors", "purchases", "aov")
 PURCHASE_FIELDS = ("revenue", "purchases", "aov")
@@ -92,6 +94,27 @@ def land_events(events: DataFrame, table: str = LANDED_TABLE, path: str | None =
     return write_table(events.select(*CLICKSTREAM_SCHEMA.fieldNames()), table, path or table_path(spark, table))
 
 
+def purchase_funnel(events: DataFrame) -> DataFrame:
+    """Sessions per day, and how many of them viewed an item, then put one in the cart, then bought.
+
+    A session counts on the UTC date of its first event; rows without a session
+    id belong to none. A step counts at or after the first time of the step before
+    it. Sessions are aggregated before they are joined, so a long one stays small.
+    """
+    valid = filter_valid_events(events).where(F.col("sessionId").isNotNull())
+    first_view = F.min(F.when(F.col("eventType") == VIEW, F.col("timestamp")))
+    last_buy = F.max(F.when(F.col("eventType") == BUY, F.col("timestamp")))
+    sessions = valid.groupBy("sessionId").agg(
+        F.min("timestamp").alias("started"), first_view.alias("viewed_at"), last_buy.alias("last_buy"))
+    carts = valid.where(F.col("eventType") == CART).select("sessionId", "timestamp").distinct()
+    carted = (carts.join(sessions.select("sessionId", "viewed_at"), "sessionId").where(F.col("timestamp") >= F.col("viewed_at"))
+              .groupBy("sessionId").agg(F.min("timestamp").alias("carted_at")))
+    return (sessions.join(carted, "sessionId", "left")
+            .groupBy(F.to_date(F.timestamp_seconds("started")).alias("session_date"))
+            .agg(F.count(F.lit(1)).alias("sessions"), F.count("viewed_at").alias("viewed"), F.count("carted_at").alias("carted"),
+                 F.count_if(F.col("last_buy") >= F.col("carted_at")).alias("bought")))
+
+
 def clear_kpi_table(spark: SparkSession, table: str = LANDED_TABLE) -> DataFrame:
     """Empty the landed events table in place; its schema and location stay."""
     return truncate_table(spark, table)
@@ -128,6 +151,10 @@ def run_approx_daily_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx_daily_visitors(_clicks(spark, data_dir))
 
 
+def run_purchase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    return purchase_funnel(_clicks(spark, data_dir))
+
+
 def run_clear_kpi_table(spark: SparkSession, data_dir: str) -> DataFrame:
     land_events(_clicks(spark, data_dir))
     return clear_kpi_table(spark)
@@ -163,4 +190,13 @@ a AS (
 SELECT hour_start, revenue, visitors, purchases,
   CASE WHEN purchases > 0 THEN round_even(revenue / purchases, 1) ELSE 0.0 END AS aov FROM a"""
 
+PURCHASE_FUNNEL_SQL = f"""WITH v AS (SELECT * FROM clickstream WHERE {_VALID} AND sessionId IS NOT NULL),
+a AS (SELECT sessionId, min(timestamp) AS started, min(timestamp) FILTER (eventType = 'itemViewEvent') AS viewed_at FROM v GROUP BY sessionId),
+b AS (SELECT sessionId, min(v.timestamp) AS carted_at FROM v JOIN a USING (sessionId)
+      WHERE eventType = 'addToCartEvent' AND v.timestamp >= viewed_at GROUP BY sessionId),
+c AS (SELECT DISTINCT sessionId, true AS bought FROM v JOIN b USING (sessionId) WHERE eventType = 'itemBuyEvent' AND v.timestamp >= carted_at)
+SELECT CAST(make_timestamp(started * 1000000) AS DATE) AS session_date, count(*) AS sessions, count(viewed_at) AS viewed,
+  count(carted_at) AS carted, count(bought) AS bought
+FROM a LEFT JOIN b USING (sessionId) LEFT JOIN c USING (sessionId) GROUP BY 1"""
+
 CLEAR_KPI_TABLE_SQL = "SELECT * FROM clickstream WHERE false"

@@ -115,6 +115,16 @@ def load_receipts(lines: DataFrame, table: str = RECEIPTS_TABLE, rejects: str =
     return spark.table(table).join(lines.select("source_file").distinct(), "source_file", "left_semi").select(*OUTPUT_COLUMNS)
 
 
+def daily_store_sales(receipts: DataFrame) -> DataFrame:
+    """Turnover, returns and number of receipts per store, as written, and UTC day."""
+    def total(amount: Column) -> Column:
+        return F.coalesce(F.sum(amount), F.lit(0)).cast("decimal(29,2)")
+
+    return receipts.groupBy("store", F.to_date("check_date").alias("sale_date")).agg(
+        total(F.col("summa")).alias("net_sales"), total(F.when(F.col("check_type") == "return", F.col("summa"))).alias("returned"),
+        F.count_distinct("check_number").alias("receipts"))
+
+
 # ----------------------------------------------------------------------------- jobs over a data folder
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,6 +137,10 @@ def run_load_receipts(spark, data_dir):
     return load_receipts(_lines(spark, data_dir), f"{RECEIPTS_TABLE}_{tag}", f"{REJECTS_TABLE}_{tag}")
 
 
+def run_daily_store_sales(spark, data_dir):
+    return daily_store_sales(run_load_receipts(spark, data_dir))
+
+
 def run_receipt_rejects(spark, data_dir):
     return receipt_rejects(check_receipts(_lines(spark, data_dir)))
 
@@ -160,3 +174,7 @@ LOAD_RECEIPTS_SQL = f"""SELECT nullif(store, '') AS store, nullif(check_number,
   CAST(nullif(summa_balov, '') AS INTEGER) AS summa_balov, nullif(bonus_card, '') AS bonus_card,
   nullif(check_type, '') AS check_type, nullif(str_type_dirr, '') AS str_type_dirr, source_file, line_no
 FROM (SELECT *, {_REASON_SQL} AS reason FROM receipt_csv) WHERE reason IS NULL"""
+
+DAILY_STORE_SALES_SQL = f"""SELECT store, CAST(check_date AS DATE) AS sale_date, CAST(coalesce(sum(summa), 0) AS DECIMAL(29, 2)) AS net_sales,
+  CAST(coalesce(sum(summa) FILTER (check_type = 'return'), 0) AS DECIMAL(29, 2)) AS returned, count(DISTINCT check_number) AS receipts
+FROM ({LOAD_RECEIPTS_SQL}) GROUP BY 1, 2"""

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.ids import hash_key
@@ -87,6 +87,20 @@ def sat_posts(stage: DataFrame, posts: DataFrame | None = None) -> DataFrame:
     return best.select("post_hash_key", "load_dt", F.col("_b.title").alias("title"), F.col("_b.body").alias("body"))
 
 
+def post_versions(satellite: DataFrame) -> DataFrame:
+    """Versions of each post's text with the time span in which they held, from its rows per load.
+
+    A version starts at the first load and wherever title or body differ from the
+    load before. A post has one row per load, which bounds the windows.
+    """
+    loads = Window.partitionBy("post_hash_key").orderBy("load_dt")
+    text = F.struct("title", "body")
+    starts = (satellite.withColumn("_before", F.lag(text).over(loads))
+              .where(F.col("_before").isNull() | ~F.col("_before").eqNullSafe(text)))
+    return starts.select("post_hash_key", F.col("load_dt").alias("valid_from"), F.lead("load_dt").over(loads).alias("valid_to"),
+                         "title", "body")
+
+
 def key_violations(stage: DataFrame, key=("id", "load_dt")) -> DataFrame:
     """Key values that repeat or have a NULL part, with their row counts."""
     keys = list(key)
@@ -181,6 +195,10 @@ def run_sat_posts(spark, data_dir):
     return sat_posts(stage_records(posts), posts)
 
 
+def run_post_versions(spark, data_dir):
+    return post_versions(run_sat_posts(spark, data_dir))
+
+
 def run_key_violations(spark, data_dir):
     return key_violations(stage_records(_posts(spark, data_dir)))
 
@@ -210,6 +228,14 @@ SAT_POSTS_SQL = """WITH r AS (
 SELECT post_hash_key, load_dt, title, body FROM r
 QUALIFY row_number() OVER (PARTITION BY post_hash_key, load_dt ORDER BY fetched_at DESC, title DESC NULLS LAST, body DESC NULLS LAST) = 1"""
 
+POST_VERSIONS_SQL = f"""WITH s AS ({SAT_POSTS_SQL}),
+p AS (
+  SELECT *, row_number() OVER w AS nth, lag(title) OVER w AS old_title, lag(body) OVER w AS old_body FROM s
+  WINDOW w AS (PARTITION BY post_hash_key ORDER BY load_dt)
+)
+SELECT post_hash_key, load_dt AS valid_from, lead(load_dt) OVER (PARTITION BY post_hash_key ORDER BY load_dt) AS valid_to, title, body
+FROM p WHERE nth = 1 OR title IS DISTINCT FROM old_title OR body IS DISTINCT FROM old_body"""
+
 KEY_VIOLATIONS_SQL = f"""WITH {_STAGE_SQL}
 SELECT id, load_dt, count(*) AS n FROM stage GROUP BY id, load_dt HAVING count(*) > 1 OR id IS NULL OR load_dt IS NULL"""
 

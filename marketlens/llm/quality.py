@@ -99,12 +99,12 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, max_rows: int = TRAI
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [text_features(text) for text in batch.column("text").to_pylist()]
+            found = [_with_bias(*text_features(text)) for text in batch.column("text").to_pylist()]
             yield pa.record_batch([batch.column("place"), batch.column("quality"), pa.array([x[0].tobytes() for x in found], pa.binary()),
                                    pa.array([x[1].tobytes() for x in found], pa.binary())], names=["place", "quality", "numbers", "values"])
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = [(_with_bias(np.frombuffer(row["numbers"], np.int32), np.frombuffer(row["values"], np.float32)), row["quality"])
+        rows = [((np.frombuffer(row["numbers"], np.int32), np.frombuffer(row["values"], np.float32)), row["quality"])
                 for batch in batches for row in batch.to_pylist()]
         model = LeaderRegression((1 << HASH_BITS) + 1)
         for _ in range(EPOCHS):

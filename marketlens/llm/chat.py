@@ -39,9 +39,11 @@ def _follow(messages: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
         if jumps.where("up is not null").isEmpty():
             break
         above = jumps.select(F.col("node").alias("up"), F.col("up").alias("next"), F.col("total").alias("more"), F.col("steps").alias("further"))
-        jumps = materialize(jumps.join(above, "up", "left").select(
-            "node", F.col("next").alias("up"), (F.col("total") + F.coalesce("more", F.lit(0.0))).alias("total"),
-            (F.col("steps") + F.coalesce("further", F.lit(0))).alias("steps")), "replies")
+        # Messages that have reached their root are carried over, not joined again.
+        jumps = materialize(jumps.where("up is not null").join(above, "up").select(
+            "node", F.col("next").alias("up"), (F.col("total") + F.col("more")).alias("total"),
+            (F.col("steps") + F.col("further")).alias("steps")).unionByName(
+                jumps.where("up is null").select("node", F.lit(None).cast(jumps.schema["up"].dataType).alias("up"), "total", "steps")), "replies")
         tables.append(jumps)
     return jumps.where("up is null").select("node", "total", "steps"), tables
 

@@ -1,33 +1,40 @@
-"""Encode whole texts with a ``tokenizers`` file, quickly and in bounded memory.
+"""Encode whole texts with a vocabulary file, quickly and in small, fixed memory.
 
-A byte-pair vocabulary merges only inside the pieces that its splitting pattern
+A vocabulary merges characters only inside the pieces that its splitting pattern
 yields, and no such piece holds a visible character followed by white space. A
-text may therefore be cut before any white space that follows a visible
-character without changing its ids. Words repeat a lot, so every cut piece is
-looked up once a worker has met it twice; words that occur once would only fill
-its memory.
+text may therefore be cut there without changing its ids. Texts are cut with array
+operations, equal pieces are encoded once, and known ones are kept for the next
+texts, as arrays instead of Python objects.
 """
 
 from __future__ import annotations
 
+import json
 import os
-import re
-from array import array
 from collections.abc import Callable, Iterator, Sequence
-from functools import cache
+from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-# White space on which Python and the tokenizer's patterns may disagree, or which is no plain separator.
-_UNUSUAL_SPACE = re.compile(r"[\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
-_WORDS = re.compile(r"\s*\S+|\s+")
-_SAFE_CUT = re.compile(r"(?<=\S)(?= )")
+PART_BYTES = 1 << 22
+KEPT_PIECES = 1_000_000  # about 40 MB
+KEPT_BYTES = 64
+JOINED_WORDS = 1000
 
-SEGMENT_CHARS = 1 << 20
-BATCH_CHARS = 1 << 21
-CACHED_PIECES = 600_000
-CACHED_PIECE_CHARS = 64
-SEEN_SLOTS = 1 << 24
+# What a byte can be, for finding safe cuts in UTF-8.
+_SPACE, _VISIBLE, _LETTER, _SIGN, _HIGH, _UNSURE, _LATIN, _NO_LATIN = (1 << k for k in range(8))
+_KINDS = np.array([
+    _SPACE * (9 <= b <= 13 or b == 32) | _VISIBLE * (33 <= b <= 126) | _LETTER * (65 <= b <= 90 or 97 <= b <= 122)
+    | _SIGN * (33 <= b <= 126 and not chr(b).isalpha() and chr(b) != "|")  # special tokens hold a bar after a letter
+    | _HIGH * (b >= 128)
+    | _UNSURE * (b in (0x80, 0x81, 0x9A, 0xC2))  # the byte before the last one of every white space beyond ASCII
+    | _LATIN * (b == 0xC3) | _NO_LATIN * (b in (0x97, 0xB7))  # accented letters begin with C3, but so do two signs
+    for b in range(256)], np.uint8)
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ÿ]+$"
+
+Ragged = tuple[np.ndarray, np.ndarray]  # values, and where each row's begin, with the end of the last
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -35,85 +42,191 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def segments(text: str, size: int = SEGMENT_CHARS) -> Iterator[str]:
-    """Cut a long text at safe boundaries into parts of about ``size`` characters."""
-    start = 0
-    while len(text) - start > size:
-        cut = _SAFE_CUT.search(text, start + size)
-        if cut is None:
-            break
-        yield text[start:cut.start()]
-        start = cut.start()
-    yield text[start:] if start else text
+def safe_cuts(data: np.ndarray, inner: bool = True) -> np.ndarray:
+    """Marks the bytes before which UTF-8 text may be cut: white space that follows a visible character.
 
+    With ``inner``, also a sign or digit after a Latin letter, and an ASCII letter
+    after a single line break. Only vocabularies that split there allow it.
+    """
+    def has(kinds, kind):
+        return (kinds & kind).astype(bool)
 
-def pieces(text: str) -> list[str]:
-    """Cut a text at safe boundaries into words with the white space before them."""
-    return _SAFE_CUT.split(text) if _UNUSUAL_SPACE.search(text) else _WORDS.findall(text)
+    cuts = np.zeros(len(data), bool)
+    if len(data) < 3:
+        return cuts
+    kinds = _KINDS[data]
+    here, before, second = kinds[2:], kinds[1:-1], kinds[:-2]
+    cuts[2:] = has(here, _SPACE) & (has(before, _VISIBLE) | has(before, _HIGH) & ~has(second, _UNSURE))
+    if inner:
+        latin = has(before, _LETTER) | has(second, _LATIN) & ~has(before, _NO_LATIN)
+        cuts[2:] |= has(here, _SIGN) & latin
+        cuts[2:] |= cuts[1:-1] & (data[1:-1] == 10) & has(here, _LETTER)
+    return cuts
 
 
-class PieceEncoder:
-    """Turns texts into joined piece values, where ``value`` maps one encoding to an int or bytes."""
+def take_ragged(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """values[start:start + length] of every row, one after another."""
+    ends = np.cumsum(lengths)
+    total = int(ends[-1]) if len(ends) else 0
+    return values[np.repeat(starts - ends + lengths, lengths) + np.arange(total)]
+
+
+def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The UTF-8 of all texts in one array, and where each begins, with the end of the last; NULL is empty."""
+    texts = pc.fill_null(texts.cast(pa.large_binary()), b"")
+    _, offsets, data = texts.buffers()
+    starts = np.frombuffer(offsets, np.int64)[texts.offset:texts.offset + len(texts) + 1]
+    data = np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8)
+    return data[starts[0]:starts[-1]], starts - starts[0]
+
 
-    def __init__(self, path: str, value: Callable):
-        from tokenizers import Tokenizer
+def text_slices(batch: pa.RecordBatch, size: int = PART_BYTES) -> Iterator[pa.RecordBatch]:
+    """``batch`` in slices with about ``size`` bytes of ``text``, or of one row where it is longer."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(), dtype=np.int64)
+    at = 0
+    while at < batch.num_rows:
+        to = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + size, "right")))
+        yield batch.slice(at, to - at)
+        at = to
+
+
+class PieceEncoder:
+    """Texts to ids, where ``encode_pieces`` turns distinct pieces (UTF-8) into ids that it gives each of them."""
+
+    def __init__(self, encode_pieces: Callable[[pa.Array], Ragged], inner: bool = True):
+        self.encode_pieces, self.inner = encode_pieces, inner
+        self.keys = pa.array([], pa.binary())
+        self.ids, self.starts = np.zeros(0, np.int32), np.zeros(1, np.int64)
+
+    def __call__(self, texts: pa.Array) -> Ragged:
+        """The ids of all texts, and where each text's begin, with the end of the last."""
+        return self.encode(*text_bytes(texts))
+
+    def encode(self, data: np.ndarray, starts: np.ndarray) -> Ragged:
+        found, places, counts = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)], [np.zeros(1, np.int64)]
+        total = 0
+        for first, cuts in self._parts(data, starts):
+            ids, ends = self._encode_part(data[first:first + int(cuts[-1])], cuts)
+            found.append(ids)
+            # Token numbers matter only where texts begin.
+            at, to = np.searchsorted(starts, [first, first + int(cuts[-1])], "right")
+            places.append(starts[at:to])
+            counts.append(ends[np.searchsorted(cuts, starts[at:to] - first)] + total)
+            total += len(ids)
+        places, counts = np.concatenate(places), np.concatenate(counts)
+        return np.concatenate(found), counts[np.searchsorted(places, starts, "right") - 1]
+
+    def _parts(self, data: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """(first byte, cuts in it from 0 to its end) of parts that hold about PART_BYTES."""
+        first, size = 0, PART_BYTES
+        while first < len(data):
+            end = min(first + size, len(data))
+            marks = safe_cuts(data[first:end], self.inner)
+            marks[starts[np.searchsorted(starts, first):np.searchsorted(starts, end)] - first] = True
+            marks[0] = True
+            cuts = np.flatnonzero(marks)
+            if end == len(data):
+                cuts = np.append(cuts, end - first)
+            if len(cuts) == 1:  # one piece is longer than the part
+                size *= 2
+                continue
+            yield first, cuts
+            first, size = first + int(cuts[-1]), PART_BYTES
+
+    def _encode_part(self, data: np.ndarray, cuts: np.ndarray) -> Ragged:
+        pieces = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(data)])
+        coded = pieces.dictionary_encode()
+        codes, distinct = coded.indices.to_numpy(), coded.dictionary
+        known = pc.index_in(distinct, value_set=self.keys)
+        new = np.flatnonzero(known.is_null().to_numpy(zero_copy_only=False))
+        new_pieces = distinct.take(pa.array(new))
+        new_ids, new_starts = self.encode_pieces(new_pieces)
+        old = known.fill_null(0).to_numpy()
+        starts, ends = (np.append(self.starts[k:], 0)[old] for k in (0, 1))
+        starts[new], ends[new] = new_starts[:-1] + len(self.ids), new_starts[1:] + len(self.ids)
+        lengths = (ends - starts)[codes]
+        ids = take_ragged(np.concatenate([self.ids, new_ids]), starts[codes], lengths)
+        short = np.flatnonzero(pc.binary_length(new_pieces).to_numpy() <= KEPT_BYTES)[:KEPT_PIECES - len(self.keys)]
+        if len(short):
+            sizes = np.diff(new_starts)[short]
+            self.keys = pa.concat_arrays([self.keys, new_pieces.take(pa.array(short))])
+            self.ids = np.concatenate([self.ids, take_ragged(new_ids, new_starts[short], sizes)])
+            self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(sizes)])
+        return ids, np.concatenate([[0], np.cumsum(lengths)])
+
+
+def ragged(rows: Sequence[Sequence[int]]) -> Ragged:
+    lengths = np.fromiter(map(len, rows), np.int64, len(rows))
+    return np.fromiter((x for row in rows for x in row), np.int32, int(lengths.sum())), np.concatenate([[0], np.cumsum(lengths)])
+
+
+def _byte_letters() -> dict[int, str]:
+    """The letter by which byte-level vocabularies write each byte: itself if visible, else one from U+0100 on."""
+    visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = [b for b in range(256) if b not in visible]
+    return {b: chr(b) for b in visible} | {b: chr(256 + k) for k, b in enumerate(others)}
+
+
+class LibraryPieces:
+    """Encodes pieces with the ``tokenizers`` library.
+
+    A plain word, in Latin letters with at most a space before it, is one unit of
+    the vocabulary's splitting pattern. Many of them go to the library as one text
+    whose only splits are the marks between the words, which takes half the time.
+    """
+
+    def __init__(self, path: str, plain_specials: bool = False):
+        from tokenizers import Tokenizer, pre_tokenizers
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.value = value
-        self.known: dict = {}
-        self.seen = bytearray(SEEN_SLOTS)
-
-    def __call__(self, texts: Sequence[str | None]) -> Iterator[tuple[int, list]]:
-        """Yield (position of the text, values of its next pieces), batched by characters."""
-        batch, size = [], 0
-        for k, text in enumerate(texts):
-            for part in segments(text or ""):
-                batch.append((k, pieces(part)))
-                size += len(part)
-                if size >= BATCH_CHARS:
-                    yield from self._encode(batch)
-                    batch, size = [], 0
-        yield from self._encode(batch)
-
-    def _encode(self, batch: list[tuple[int, list[str]]]) -> Iterator[tuple[int, list]]:
-        known = self.known
-        new = set().union(*(words for _, words in batch)).difference(known)
-        # A letter is never merged with the stop or comma after it, so the word may be known without.
-        ended = {piece: core for piece in new
-                 if piece[-1] in ".," and (core := piece.rstrip(".,"))[-1:].isalpha() and core[-1] < "\u0250"}
-        parts = set(ended.values()).union(piece[len(core):] for piece, core in ended.items())
-        whole = list(new.difference(ended).union(parts.difference(known)))
-        for at in range(0, len(whole), 20_000):
-            some = whole[at:at + 20_000]
-            for piece, encoding in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                known[piece] = self.value(encoding)
-        for piece, core in ended.items():
-            known[piece] = known[core] + known[piece[len(core):]]
-        for k, words in batch:
-            yield k, list(map(known.__getitem__, words))
-        seen = self.seen
-        for piece in new.union(whole):
-            slot = hash(piece) % SEEN_SLOTS
-            if not seen[slot] or len(piece) > CACHED_PIECE_CHARS or len(known) > CACHED_PIECES:
-                seen[slot] = 1
-                del known[piece]
-
-
-@cache  # a worker runs many tasks and keeps what it has encoded
-def count_encoder(path: str) -> Callable[[Sequence[str | None]], list[int]]:
-    """A function from texts to their numbers of tokens."""
-    encoder = PieceEncoder(path, len)
-
-    def count(texts: Sequence[str | None]) -> list[int]:
-        totals = [0] * len(texts)
-        for k, values in encoder(texts):
-            totals[k] += sum(values)
-        return totals
-
-    return count
+        self.whole, self.words = Tokenizer.from_file(path), Tokenizer.from_file(path)
+        for tokenizer in (self.whole, self.words):
+            tokenizer.no_truncation()
+            tokenizer.no_padding()
+        self.whole.encode_special_tokens = plain_specials
+        with open(path, encoding="utf-8") as file:
+            settings = json.load(file)
+        normalizer, splitter = json.dumps(settings["normalizer"]), json.dumps(settings["pre_tokenizer"])
+        self.lower = "Lowercase" in normalizer and "Removed" in splitter
+        self.plain = '"ByteLevel"' in splitter and (self.lower or settings["normalizer"] is None)
+        self.letters = _byte_letters()
+        mark = self.letters[0]
+        self.words.normalizer = None
+        self.words.pre_tokenizer = pre_tokenizers.Split(mark, "isolated")
+        self.mark = self.words.encode(mark, add_special_tokens=False).ids
+
+    def __call__(self, pieces: pa.Array) -> Ragged:
+        texts = pieces.cast(pa.string())
+        plain = pc.match_substring_regex(texts, _PLAIN_WORD).to_numpy(zero_copy_only=False) & (self.plain and len(self.mark) == 1)
+        others, words = np.flatnonzero(~plain), np.flatnonzero(plain)
+        ids, starts = ragged([x.ids for x in self.whole.encode_batch_fast(texts.take(pa.array(others)).to_pylist(), add_special_tokens=False)])
+        if not len(words):
+            return ids, starts
+        word_ids, word_starts = self._encode_words(texts.take(pa.array(words)).to_pylist())
+        firsts, lengths = np.zeros(len(pieces), np.int64), np.zeros(len(pieces), np.int64)
+        firsts[others], lengths[others] = starts[:-1], np.diff(starts)
+        firsts[words], lengths[words] = word_starts[:-1] + len(ids), np.diff(word_starts) - 1  # without the mark after it
+        return take_ragged(np.concatenate([ids, word_ids]), firsts, lengths), np.concatenate([[0], np.cumsum(lengths)])
+
+    def _encode_words(self, words: list[str]) -> Ragged:
+        """Ids of plain words, each with the id of a mark after it."""
+        joined = []
+        for at in range(0, len(words), JOINED_WORDS):
+            text = "\0".join([*words[at:at + JOINED_WORDS], ""])
+            if self.lower:
+                text = text.lower().replace(" ", "")
+            joined.append(text.encode().decode("latin-1").translate(self.letters))
+        ids = np.concatenate([np.array(x.ids, np.int32) for x in self.words.encode_batch_fast(joined, add_special_tokens=False)])
+        return ids, np.concatenate([[0], np.flatnonzero(ids == self.mark[0]) + 1])
+
+
+@lru_cache(maxsize=1)  # a worker runs many tasks of a stage, and then others that need its memory
+def text_encoder(path: str, plain_specials: bool = False) -> PieceEncoder:
+    """Encodes texts as the ``tokenizers`` library does, without begin, end or padding tokens.
+
+    Special tokens inside texts are recognised unless ``plain_specials`` is set.
+    """
+    return PieceEncoder(LibraryPieces(path, plain_specials))
 
 
 def id_dtype(path: str) -> str:
@@ -123,17 +236,7 @@ def id_dtype(path: str) -> str:
     return "<u2" if Tokenizer.from_file(path).get_vocab_size(with_added_tokens=True) <= 1 << 16 else "<u4"
 
 
-@cache
-def id_encoder(path: str, dtype: str, end_id: int = 0) -> Callable[[Sequence[str | None]], list[bytes]]:
-    """A function from texts to their ids, each text's followed by ``end_id``, as packed integers."""
-    code = np.dtype(dtype).char  # of a machine's own byte order, which is little-endian wherever Spark runs
-    encoder = PieceEncoder(path, lambda encoding: array(code, encoding.ids).tobytes())
-    end = np.array([end_id], dtype=dtype).tobytes()
-
-    def encode(texts: Sequence[str | None]) -> list[bytes]:
-        parts: list[list[bytes]] = [[] for _ in texts]
-        for k, values in encoder(texts):
-            parts[k].append(b"".join(values))
-        return [b"".join([*own, end]) for own in parts]
-
-    return encode
+def encode_with_end(path: str, texts: pa.Array, end_id: int, dtype: str) -> Ragged:
+    """The ids of all texts, each text's followed by ``end_id``, and where each text's begin."""
+    ids, starts = text_encoder(path)(texts)
+    return np.insert(ids.astype(dtype), starts[1:], end_id), starts + np.arange(len(starts))

@@ -13,13 +13,12 @@ import zlib
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
 
-import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketlens.llm.encoding import id_dtype, id_encoder, tokenizer_path
+from marketlens.llm.encoding import encode_with_end, id_dtype, text_slices, tokenizer_path
 from marketlens.llm.storage import materialize
 from marketlens.operators.joins import broadcast_if_small
 
@@ -70,27 +69,22 @@ def pattern_slots(patterns: list[tuple[tuple[int, ...], int]]) -> list[tuple[int
 def cut_documents(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) -> DataFrame:
     """Encode documents and cut their ids into pieces of at most ``capacity``, numbered per task and length."""
     dtype = id_dtype(tokenizer)
-    width = np.dtype(dtype).itemsize
     schema = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()),
                         ("ids_crc32", pa.int64()), ("doc_tokens", pa.int64()), ("part", pa.int64()),
                         ("nth", pa.int64()), ("ids", pa.binary())])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = id_encoder(tokenizer, dtype, end_id)
         part, seen = TaskContext.get().partitionId(), defaultdict(int)
-        for batch in batches:
-            for at in range(0, batch.num_rows, 512):
-                some = batch.slice(at, 512)
-                rows = []
-                for key, ids in zip(some.column("doc_id").to_pylist(), encode(some.column("text").to_pylist())):
-                    total = len(ids) // width
-                    for start in range(0, total, capacity):
-                        piece = ids[start * width:(start + capacity) * width]
-                        length = len(piece) // width
-                        checksum = zlib.crc32(np.frombuffer(piece, dtype).astype("<u4").tobytes())
-                        rows.append((key, start, length, checksum, total, part, seen[length], piece))
-                        seen[length] += 1
-                yield pa.record_batch(list(map(pa.array, zip(*rows), schema.types)), schema=schema)
+        for batch in (some for whole in batches for some in text_slices(whole)):
+            ids, places = encode_with_end(tokenizer, batch.column("text"), end_id, dtype)
+            wide, rows = ids.astype("<u4"), []
+            for key, first, end in zip(batch.column("doc_id").to_pylist(), places.tolist(), places[1:].tolist()):
+                for start in range(first, end, capacity):
+                    length = min(capacity, end - start)
+                    rows.append((key, start - first, length, zlib.crc32(wide[start:start + length]), end - first, part, seen[length],
+                                 ids[start:start + length].tobytes()))
+                    seen[length] += 1
+            yield pa.record_batch(list(map(pa.array, zip(*rows), schema.types)), schema=schema)
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(
         cut, "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, part long, nth long, ids binary")

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm.encoding import count_encoder, tokenizer_path
+from marketlens.llm.encoding import text_encoder, text_slices, tokenizer_path
 
 CONTEXT_TOKENS = 2048
 
@@ -23,13 +24,11 @@ def count_tokens(docs: DataFrame, tokenizer: str, limit: int = CONTEXT_TOKENS) -
     than doc_id and text are ignored.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = count_encoder(tokenizer)
-        for batch in batches:
+        for batch in (some for whole in batches for some in text_slices(whole)):
             text = batch.column("text")
+            _, starts = text_encoder(tokenizer)(text)
             yield pa.record_batch([
-                batch.column("doc_id"),
-                pc.fill_null(pc.binary_length(text), 0).cast(pa.int64()),
-                pa.array(tokens(text.to_pylist()), pa.int64()),
+                batch.column("doc_id"), pc.fill_null(pc.binary_length(text), 0).cast(pa.int64()), pa.array(np.diff(starts)),
             ], names=["doc_id", "n_bytes", "n_tokens"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()

@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketlens.llm.encoding import id_dtype, id_encoder, tokenizer_path
+from marketlens.llm.encoding import encode_with_end, id_dtype, text_slices, tokenizer_path
 from marketlens.llm.storage import new_folder, open_store
 
 NO_ID = -(1 << 63)
@@ -40,7 +40,6 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
     dtype = id_dtype(tokenizer)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = id_encoder(tokenizer, dtype, end_id)
         store, root = open_store(folder)
         part = TaskContext.get().partitionId()
         name = f"part-{part:06d}-{uuid.uuid4().hex}"
@@ -52,19 +51,18 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
             if out is None:
                 store.create_dir(root)
                 out = store.open_output_stream(f"{root}/{name}.ids")
-            for at in range(0, batch.num_rows, 256):
-                some = batch.slice(at, 256)
-                encoded = encode(some.column("text").to_pylist())
-                sizes.extend(len(x) // np.dtype(dtype).itemsize for x in encoded)
-                out.write(b"".join(encoded))
+            for some in text_slices(batch):
+                ids, starts = encode_with_end(tokenizer, some.column("text"), end_id, dtype)
+                sizes.append(np.diff(starts))
+                out.write(ids.tobytes())
             keys.append(batch.column("doc_id").fill_null(NO_ID).to_numpy())
         if out is None:
             return
         out.close()
-        offsets = np.concatenate([[0], np.cumsum(sizes)])
+        offsets = np.concatenate([[0], np.cumsum(np.concatenate(sizes))])
         with store.open_output_stream(f"{root}/{name}.docs") as index:
             index.write(np.concatenate([*keys, offsets]).astype("<i8").tobytes())
-        yield pa.record_batch([[part], [name], [len(sizes)], [int(offsets[-1])]],
+        yield pa.record_batch([[part], [name], [len(offsets) - 1], [int(offsets[-1])]],
                               schema=pa.schema([("part", pa.int64()), ("name", pa.string()), ("docs", pa.int64()),
                                                 ("ids", pa.int64())]))
 

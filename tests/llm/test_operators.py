@@ -6,6 +6,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -37,11 +38,19 @@ def ids_of(library, text):
     return [*library["byte_bpe_50k.json"].encode(text or "", add_special_tokens=False).ids, 0]
 
 
-def test_segments_keep_the_ids(library):
-    text = "one two,  three.\n four " * 50
-    parts = list(encoding.segments(text, 20))
-    assert "".join(parts) == text and len(parts) > 10
-    assert [i for p in parts for i in ids_of(library, p)[:-1]] == ids_of(library, text)[:-1]
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+@pytest.mark.parametrize("plain", [False, True])
+def test_encoder_gives_the_library_ids(monkeypatch, name, plain):
+    r = random.Random(1)
+    bits = ["a", "B", " ", "  ", "\n", ".", ",", "'s", "1", "é", "\u3000", "\x85", "\xa0", "\x1c", "中", "…", "\u0301", "<|endoftext|>", "\0", "!", "ß", "σ", "×"]
+    texts = ODD_TEXTS + ["".join(r.choice(bits) for _ in range(r.randint(0, 30))) for _ in range(1500)]
+    library = Tokenizer.from_file(encoding.tokenizer_path(name))
+    library.encode_special_tokens = plain
+    for size in (1 << 22, 50):  # one part, then many, so that pieces are also longer than a part
+        monkeypatch.setattr(encoding, "PART_BYTES", size)
+        ids, starts = encoding.text_encoder(encoding.tokenizer_path(name), plain)(pa.array(texts))
+        for text, a, b in zip(texts, starts, starts[1:]):
+            assert ids[a:b].tolist() == library.encode(text or "", add_special_tokens=False).ids
 
 
 def test_token_counts(spark, library):

@@ -25,6 +25,7 @@ from marketlens.operators.joins import broadcast_if_small
 
 RANGE_BYTES = 1 << 20
 JOINED_FRAGMENTS = 8
+SUMMARY_TOKENS = 200_000
 NO_PIECE = -1  # stands for text that the second vocabulary does not give back
 
 SUMMARY = "n_a long, n_b long, n_groups long, n_links long, groups string, pairs array<long>, counts array<long>"
@@ -196,15 +197,21 @@ class Aligner:
         return Fragment(middle.a, middle.b, added(middle.done, right.done), right.end_a, right.end_b)
 
 
-def _tokens_of(aligner: Aligner, texts: pa.Array) -> list[pa.Array]:
+def _summaries_of(aligner: Aligner, texts: pa.Array) -> Iterator[list[pa.Array]]:
+    """The columns of SUMMARY for all texts, some at a time: they take far more memory than the texts."""
     a, a_starts = aligner.a.encoder(texts)
     b, b_starts = aligner.b.encoder(texts)
-    if (b == NO_PIECE).any():
-        kept = np.ones(len(texts), bool)
-        kept[np.searchsorted(b_starts, np.flatnonzero(b == NO_PIECE), "right") - 1] = False
+    kept = np.ones(len(texts), bool)
+    kept[np.searchsorted(b_starts, np.flatnonzero(b == NO_PIECE), "right") - 1] = False
+    if not kept.all():
         (a, a_starts), (b, b_starts) = (
             (ids[np.repeat(kept, np.diff(starts))], np.concatenate([[0], np.cumsum(np.diff(starts) * kept)])) for ids, starts in ((a, a_starts), (b, b_starts)))
-    return aligner.summaries(a, a_starts, b, b_starts)
+    at = 0
+    while at < len(texts):
+        to = max(at + 1, int(np.searchsorted(a_starts, a_starts[at] + SUMMARY_TOKENS, "right")) - 1)
+        first, last = a_starts[at], b_starts[at]
+        yield aligner.summaries(a[first:a_starts[to]], a_starts[at:to + 1] - first, b[last:b_starts[to]], b_starts[at:to + 1] - last)
+        at = to
 
 
 def _nearest_cut(data: np.ndarray, at: int, step: int) -> int:
@@ -315,7 +322,10 @@ def align_tokens(docs: DataFrame, path_a: str, path_b: str, range_bytes: int = R
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = Aligner(path_a, path_b)
         for batch in (some for whole in batches for some in text_slices(whole)):
-            yield pa.record_batch([batch.column("doc_id"), *_tokens_of(aligner, batch.column("text"))], names=["doc_id", *_NAMES])
+            at = 0
+            for columns in _summaries_of(aligner, batch.column("text")):
+                yield pa.record_batch([batch.column("doc_id").slice(at, len(columns[0])), *columns], names=["doc_id", *_NAMES])
+                at += len(columns[0])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     short = rows.where(~is_long).select("doc_id", "text").mapInArrow(align, f"doc_id {id_type}, {SUMMARY}")

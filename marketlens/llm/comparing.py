@@ -14,6 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.llm.workers import lean
+
 BLOCK_ROWS = 512
 
 
@@ -81,4 +83,4 @@ def run_comparisons(rows: DataFrame, prepare: Callable, compare: Callable, schem
             if found:
                 yield pa.record_batch([pa.array(np.concatenate(column)) for column in zip(*found)], names=names)
 
-    return rows.repartition("task").sortWithinPartitions("task").mapInArrow(run, schema)
+    return rows.repartition("task").sortWithinPartitions("task").mapInArrow(lean(run), schema)

@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.llm.workers import lean
+
 WINDOW_WORDS = 10
 MAX_COVERAGE = 0.5
 # Characters of benchmark items that one automaton holds (about 100 MB); larger benchmarks are searched in blocks.
@@ -176,7 +178,7 @@ def _search(docs: DataFrame, automaton, cut: bool) -> DataFrame:
                                     ("item_ids", pa.list_(pa.string()))])),
             ], names=["row", "text", "found"])
 
-    return docs.mapInArrow(search, types)
+    return docs.mapInArrow(lean(search), types)
 
 
 def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:

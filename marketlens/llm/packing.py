@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from marketlens.llm.encoding import encode_with_end, id_dtype, text_slices, tokenizer_path
 from marketlens.llm.storage import materialize
+from marketlens.llm.workers import lean
 from marketlens.operators.joins import broadcast_if_small
 
 SEQUENCE_TOKENS = 1024
@@ -87,7 +88,7 @@ def cut_documents(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) -
             yield pa.record_batch(list(map(pa.array, zip(*rows), schema.types)), schema=schema)
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(
-        cut, "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, part long, nth long, ids binary")
+        lean(cut, encodes=True), "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, part long, nth long, ids binary")
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKENS, end_id: int = 0) -> DataFrame:

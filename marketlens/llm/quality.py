@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from marketlens.llm.shingles import mix, range_hashes
+from marketlens.llm.workers import lean
 
 HASH_BITS = 18
 TRAINING_ROWS = 10_000
@@ -115,8 +116,8 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, max_rows: int = TRAI
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     # The chosen labels are bounded by max_rows, and so is what the one training task reads.
     trained = (texts.join(F.broadcast(chosen), "doc_id").select("place", "quality", "text")
-               .mapInArrow(features, "place long, quality int, numbers binary, values binary")
-               .repartition(1).sortWithinPartitions("place", "numbers").mapInArrow(train, "weights binary").collect())
+               .mapInArrow(lean(features), "place long, quality int, numbers binary, values binary")
+               .repartition(1).sortWithinPartitions("place", "numbers").mapInArrow(lean(train), "weights binary").collect())
     return np.frombuffer(trained[0]["weights"], "<f4") if trained else np.zeros((1 << HASH_BITS) + 1, np.float32)
 
 
@@ -136,7 +137,7 @@ def score_quality(docs: DataFrame, weights: np.ndarray) -> DataFrame:
             yield pa.record_batch([batch.column("row"), pa.array(logistic(np.array(sums, float) + learned[-1]))], names=["row", "score"])
 
     rows = docs.select(F.struct("*").alias("row"), F.col("text").cast("string").alias("text"))
-    return rows.mapInArrow(score, StructType([rows.schema["row"], StructField("score", DoubleType())]))
+    return rows.mapInArrow(lean(score), StructType([rows.schema["row"], StructField("score", DoubleType())]))
 
 
 def held_out(doc_id: str = "doc_id") -> F.Column:

@@ -20,6 +20,7 @@ from marketlens.llm.comparing import deal_groups, run_comparisons
 from marketlens.llm.components import connected_components, local_roots
 from marketlens.llm.shingles import mix, text_shingles
 from marketlens.llm.storage import materialize
+from marketlens.llm.workers import lean
 from marketlens.operators.joins import broadcast_if_small
 
 SHINGLE_WORDS = 5
@@ -169,7 +170,7 @@ def link_similar_texts(docs: DataFrame, similarity: float = MIN_SIMILARITY) -> D
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     signed = materialize(rows.mapInArrow(
-        _sign, "doc_id long, node long, shingles long, keys array<long>, signature binary"), "signatures")
+        lean(_sign), "doc_id long, node long, shingles long, keys array<long>, signature binary"), "signatures")
     # Documents with equal sets of shingles are one node from here on, so copies cost nothing more.
     nodes = materialize(signed.where("node is not null").groupBy("node").agg(
         F.min("doc_id").alias("first"), F.count("*").alias("copies"), F.first("shingles").alias("shingles"),
@@ -211,7 +212,7 @@ def link_similar_texts(docs: DataFrame, similarity: float = MIN_SIMILARITY) -> D
         nodes["node"], "first", "shingles", "copies", "signature", F.xxhash64("component").alias("bucket"))
     wanted = materialize(members, "text-members")
     sets = materialize(rows.join(broadcast_if_small(wanted.select("node", F.col("first").alias("doc_id"))), "doc_id")
-                       .select("node", "text").mapInArrow(_shingle_sets, "node long, set binary").dropDuplicates(["node"]), "shingle-sets")
+                       .select("node", "text").mapInArrow(lean(_shingle_sets), "node long, set binary").dropDuplicates(["node"]), "shingle-sets")
     verified = materialize(run_comparisons(
         deal_groups(wanted.select("node", "bucket", "shingles"), "shingles", BLOCK_SHINGLES)
         .join(wanted.select("node", "copies", "signature"), "node").join(sets, "node"),

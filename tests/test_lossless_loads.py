@@ -9,7 +9,8 @@ from marketlens.operators.hierarchy import HierarchyTooDeep, flatten_hierarchy
 from marketlens.plans import experiments, receipts, vault
 from marketlens.session import source_tag
 from marketlens.sources.files import export_csv, read_csv_by_position
-from marketlens.streaming.ingest import archive_stream
+from marketlens.streaming import landed
+from marketlens.streaming.ingest import archive_stream, read_archive
 from marketlens.streaming.parsing import expand_json
 
 
@@ -20,7 +21,28 @@ def test_late_and_repeated_records(spark, tmp_path):
         spark.createDataFrame([row], schema).coalesce(1).write.mode("append").parquet(str(tmp_path / "in"))
     source = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(str(tmp_path / "in"))
     archive_stream(source, str(tmp_path / "out"), str(tmp_path / "state")).awaitTermination()
-    assert sorted(r["offset"] for r in spark.read.parquet(str(tmp_path / "out")).collect()) == [0, 1, 2]
+    assert sorted(r["offset"] for r in read_archive(spark, str(tmp_path / "out")).collect()) == [0, 1, 2]
+
+
+def test_many_batches_leave_few_folders_and_small_state(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(landed, "MERGED_FOLDERS", 3)
+    table = landed.LandedTable(spark, str(tmp_path / "t"), "topic string, partition int, offset long, kind string", "kind")
+
+    def land(table, batch, offsets):
+        rows = spark.createDataFrame([("t", k % 2, k // 2) for k in offsets], "topic string, partition int, offset long")
+        table.land(rows, batch, lambda fresh: fresh.withColumn("kind", F.lit("a")))
+
+    sent = [*([k * 10 + j for j in range(10)] for k in range(11)), [3, 45, 200], [200, 110, 3]]
+    for batch, offsets in enumerate(sent):
+        land(table, batch, offsets)
+        if batch in (2, 8, 10):  # replayed after a failure, by another process
+            land(landed.LandedTable(spark, table.root, table.schema, "kind"), batch, offsets)
+        found = sorted((r["partition"], r["offset"]) for r in table.read().collect())
+        assert found == sorted({(k % 2, k // 2) for some in sent[:batch + 1] for k in some})
+    assert len(table.live()["folders"]) <= 5
+    ranges = spark.read.parquet(f"{table.root}/seen/{len(sent) - 1}")
+    assert sorted(map(tuple, ranges.collect())) == [("t", 0, 0, 55), ("t", 0, 100, 100), ("t", 1, 0, 54)]
+    assert len(list((tmp_path / "t" / "rows").iterdir())) <= 12 < len(sent)
 
 
 @pytest.mark.parametrize("value, party, whole", [

@@ -40,7 +40,8 @@ def test_many_batches_leave_few_folders_and_small_state(spark, tmp_path, monkeyp
         found = sorted((r["partition"], r["offset"]) for r in table.read().collect())
         assert found == sorted({(k % 2, k // 2) for some in sent[:batch + 1] for k in some})
     assert len(table.live()["folders"]) <= 5
-    ranges = spark.read.parquet(f"{table.root}/seen/{len(sent) - 1}")
+    assert spark.read.parquet(f"{table.root}/seen/{table.live()['ranges']}").count() <= 4
+    ranges = landed.joined_ranges(table.seen(table.live()))
     assert sorted(map(tuple, ranges.collect())) == [("t", 0, 0, 55), ("t", 0, 100, 100), ("t", 1, 0, 54)]
     assert len(list((tmp_path / "t" / "rows").iterdir())) <= 12 < len(sent)
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.operators.quantiles import exact_quantiles
+from marketlens.session import checkpoint_dir
 
 
 def _col(c) -> Column:
@@ -76,16 +77,6 @@ def cast_nullable_int(c) -> Column:
     return F.bround(_col(c)).cast("long")
 
 
-def column_medians(df: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
-    """Exact medians of several columns in one distributed pass; one number per column reaches the driver."""
-    stacked = df.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value")) for c in columns
-    ])).alias("_kv")).select("_kv.column_name", "_kv.value")
-    rows = exact_quantiles(stacked, "value", [0.5], group_col="column_name").collect()
-    found = {r["column_name"]: r["value"] for r in rows}
-    return {c: found.get(c) for c in columns}
-
-
 # A rule replaces values matching a condition (or NULL when the op is "null") with the column median.
 Rule = tuple[str, str, float | None]
 
@@ -101,25 +92,23 @@ def replace_with_medians(df: DataFrame, rules: Mapping[str, Sequence[tuple[str,
     """Apply each column's ordered rules, replacing matching values with the column's current exact median.
 
     Each median is taken over the column as it stands before its rule, including
-    the values about to be replaced. Columns are independent, so rule ``i`` of
-    every column shares one aggregation round; the medians come back as
-    literals, which keeps the plan from doubling with every round.
+    the values about to be replaced. ``df`` is read once, to count the values of all
+    columns. The rounds then work on these counts, and their medians, one number for
+    each column and rule, become literals in the result.
     """
+    checkpoint_dir(df.sparkSession)
+    stacked = df.select(F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value")) for c in rules])).alias("_kv"))
+    counts = stacked.groupBy("_kv.column_name", "_kv.value").agg(F.count(F.lit(1)).alias("n")).checkpoint()
     out = df
-    rounds = max((len(r) for r in rules.values()), default=0)
-    for i in range(rounds):
-        active = [c for c, r in rules.items() if len(r) > i]
-        medians = column_medians(out, active)
-        updates = {}
-        for c in active:
-            op, bound = rules[c][i]
-            m = medians[c]
-            if m is None:
-                continue
-            col = F.col(c)
-            updates[c] = F.when(_matches(col, op, bound), F.lit(m)).otherwise(col)
-        if updates:
-            out = out.withColumns(updates)
+    for i in range(max((len(r) for r in rules.values()), default=0)):
+        active = {c: r[i] for c, r in rules.items() if len(r) > i}
+        medians = exact_quantiles(counts.where(F.col("column_name").isin(*active)), "value", [0.5], "column_name", "n").collect()
+        value = F.col("value")
+        for row in medians:
+            name, median = row["column_name"], F.lit(row["value"])
+            out = out.withColumn(name, F.when(_matches(F.col(name), *active[name]), median).otherwise(F.col(name)))
+            value = F.when((F.col("column_name") == name) & _matches(F.col("value"), *active[name]), median).otherwise(value)
+        counts = counts.withColumn("value", value)
     return out
 
 

@@ -2,53 +2,60 @@
 
 Exact quantiles use the linear interpolation of NumPy's default: the element at
 position ``p * (n - 1)`` of the sorted sample, interpolated between neighbours.
-Values are first reduced to (value, count) pairs, then positions come from a
-distributed running count, so no task holds a column's distinct values at once.
+Values are first reduced to (value, count) pairs. Counts of coarse value ranges
+then say in which range each wanted position lies, and only the values of these
+ranges are put in order.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.operators.running import running_sum
+from marketlens.session import checkpoint_dir
 
+# Ranges of values that differ by at most a two-thousandth; every double has a logarithm between -800 and 800.
+_RANGES_PER_E = 2000
+_LARGEST_LOG = 800
 
-def exact_quantiles(df: DataFrame, value_col: str, ps: Sequence[float], group_col: str | None = None) -> DataFrame:
+
+def value_range(v: Column) -> Column:
+    """The number of the range that holds a value; it never falls as values grow."""
+    size = F.floor((F.least(F.ln(F.abs(v)), F.lit(float(_LARGEST_LOG))) + _LARGEST_LOG) * _RANGES_PER_E).cast("long") + 1
+    return F.when(v == 0, F.lit(0).cast("long")).when(v > 0, size).otherwise(-size)
+
+
+def exact_quantiles(df: DataFrame, value_col: str, ps: Sequence[float], group_col: str | None = None,
+                    count_col: str | None = None) -> DataFrame:
     """Rows ``(group, p, value)``: exact quantiles of ``value_col`` per group.
 
-    NULL and NaN values are left out. A group without values has no rows.
-    Without ``group_col`` the group column is the constant ``'all'``.
+    NULL and NaN values are left out. A group without values has no rows. With
+    ``count_col`` a row stands for so many equal values. Without ``group_col`` the
+    result has no group column. The input is read once.
     """
     g = group_col or "_group"
     base = df if group_col else df.withColumn(g, F.lit("all"))
-    v = F.col(value_col).cast("double")
-    vals = base.select(F.col(g), v.alias("_v")).where(F.col("_v").isNotNull() & ~F.isnan("_v"))
-    counts = vals.groupBy(g, "_v").agg(F.count(F.lit(1)).alias("_c"))
-    cum = running_sum(counts, ["_v"], "_c", [g], "_cum")
+    values = base.select(F.col(g), F.col(value_col).cast("double").alias("_v"), (F.col(count_col) if count_col else F.lit(1)).cast("long").alias("_c"))
+    checkpoint_dir(df.sparkSession)
+    counts = (values.where(F.col("_v").isNotNull() & ~F.isnan("_v")).groupBy(g, "_v").agg(F.sum("_c").alias("_c"))
+              .withColumn("_range", value_range(F.col("_v"))).checkpoint())
 
-    sizes = cum.groupBy(g).agg(F.sum("_c").alias("_n"))
-    p_arr = F.array(*[F.lit(float(p)) for p in ps])
-    targets = (sizes.select(g, "_n", F.explode(p_arr).alias("p"))
-               .withColumn("_pos", F.col("p") * (F.col("_n") - 1))
-               .withColumn("_lo", F.floor("_pos"))
-               .withColumn("_hi", F.ceil("_pos"))
-               .select(g, "p", "_pos", F.explode(F.array(
-                   F.struct(F.lit("lo").alias("side"), F.col("_lo").alias("idx")),
-                   F.struct(F.lit("hi").alias("side"), F.col("_hi").alias("idx")))).alias("t"))
-               .select(g, "p", "_pos", "t.side", "t.idx"))
-    # targets has (groups x len(ps) x 2) rows: a proven bound for broadcast.
-    hit = cum.join(F.broadcast(targets), on=g, how="inner").where(
-        (F.col("idx") >= F.col("_cum") - F.col("_c")) & (F.col("idx") < F.col("_cum")))
-    picked = hit.groupBy(g, "p", "_pos").agg(
-        F.max(F.when(F.col("side") == "lo", F.col("_v"))).alias("_vlo"),
-        F.max(F.when(F.col("side") == "hi", F.col("_v"))).alias("_vhi"),
-        F.max(F.when(F.col("side") == "lo", F.col("idx"))).alias("_ilo"))
-    out = picked.select(
-        F.col(g), F.col("p"),
-        (F.col("_vlo") + (F.col("_pos") - F.col("_ilo")) * (F.col("_vhi") - F.col("_vlo"))).alias("value"))
+    def places(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+        """``rows`` with the number of values before each, in their group."""
+        before = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return rows.withColumn("_before", F.sum("_c").over(before) - F.col("_c"))
+
+    inside = (F.col("_wanted") >= F.col("_before")) & (F.col("_wanted") < F.col("_before") + F.col("_c"))
+    ranges = places(counts.groupBy(g, "_range").agg(F.sum("_c").alias("_c")), [g], "_range").withColumn("_n", F.sum("_c").over(Window.partitionBy(g)))
+    position = F.col("p") * (F.col("_n") - 1)
+    wanted = (ranges.withColumn("p", F.explode(F.array(*[F.lit(float(p)) for p in ps]))).withColumn("_position", position)
+              .withColumn("_wanted", F.explode(F.array_distinct(F.array(F.floor("_position"), F.ceil("_position"))))).where(inside)
+              .select(g, "_range", "p", "_position", "_wanted", (F.col("_wanted") - F.col("_before")).alias("_place")))
+    found = places(counts.join(wanted, [g, "_range"]), [g, "p", "_wanted"], "_v").withColumn("_wanted", F.col("_place")).where(inside)
+    low, high = F.min("_v"), F.max("_v")
+    out = found.groupBy(g, "p", "_position").agg((low + (F.col("_position") - F.floor("_position")) * (high - low)).alias("value")).select(g, "p", "value")
     return out if group_col else out.drop(g)
 
 

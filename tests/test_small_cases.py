@@ -290,3 +290,22 @@ def test_register_views_exposes_events_to_sql(spark):
     assert spark.sql("SELECT count(*) FROM events_formatted WHERE user_id IS NULL").first()[0] == 1
     rows = spark.sql("SELECT lvl_2_cat, lvl_3_cat, action FROM events_enriched ORDER BY timestamp").collect()
     assert [(r[0], r[1], r[2]) for r in rows] == [(7, 9, "favAdd"), (7, 9, "view")]
+
+
+def test_quantiles_of_any_doubles_match_numpy(spark):
+    """Made-up values of both signs, all sizes and with repeats, also given as counts."""
+    import numpy as np
+
+    from marketlens.operators.quantiles import exact_quantiles
+
+    r = np.random.default_rng(3)
+    groups = {"wide": (r.standard_normal(900) * 10.0 ** r.integers(-300, 300, 900)).tolist(), "few": [2.0, -0.0, 0.0, 2.0, 1e-300, -1.7e308], "one": [7.5],
+              "equal": [3.1] * 50, "near": (1 + r.random(500) * 1e-6).tolist()}
+    rows = [(g, v) for g, values in groups.items() for v in values] + [("few", None), ("few", float("nan")), ("none", None)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    ps = [0.0, 0.1, 0.5, 0.99, 1.0]
+    for frame, count in ((df, None), (df.groupBy("g", "v").count(), "count")):
+        found = {(x["g"], x["p"]): x["value"] for x in exact_quantiles(frame, "v", ps, "g", count).collect()}
+        assert set(found) == {(g, p) for g in groups for p in ps}
+        for (g, p), value in found.items():
+            assert np.isclose(value, np.quantile(groups[g], p), rtol=1e-12, atol=0) or value == np.quantile(groups[g], p)

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.operators.cleaning import select_fields
@@ -115,6 +115,21 @@ def purchase_funnel(events: DataFrame) -> DataFrame:
                  F.count_if(F.col("last_buy") >= F.col("carted_at")).alias("bought")))
 
 
+def visitor_retention(events: DataFrame) -> DataFrame:
+    """Of the visitors who first came on each UTC day, how many came on each later day, and their share.
+
+    Events are reduced to one row per visitor and day before anything is joined, so
+    a busy visitor has as many rows as there are days.
+    """
+    days = filter_valid_events(events).select("partyId", F.to_date(F.timestamp_seconds("timestamp")).alias("day")).distinct()
+    first = F.min("day").over(Window.partitionBy("partyId"))
+    came = (days.select(first.alias("first_date"), "day").groupBy("first_date", F.date_diff("day", "first_date").alias("days_after"))
+            .agg(F.count(F.lit(1)).alias("visitors")))
+    # One row per two days: day 0 has all visitors of a first date.
+    everyone = F.max("visitors").over(Window.partitionBy("first_date"))
+    return came.select("first_date", "days_after", "visitors", (F.col("visitors") / everyone).alias("share"))
+
+
 def clear_kpi_table(spark: SparkSession, table: str = LANDED_TABLE) -> DataFrame:
     """Empty the landed events table in place; its schema and location stay."""
     return truncate_table(spark, table)
@@ -155,6 +170,10 @@ def run_purchase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return purchase_funnel(_clicks(spark, data_dir))
 
 
+def run_visitor_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return visitor_retention(_clicks(spark, data_dir))
+
+
 def run_clear_kpi_table(spark: SparkSession, data_dir: str) -> DataFrame:
     land_events(_clicks(spark, data_dir))
     return clear_kpi_table(spark)
@@ -199,4 +218,10 @@ SELECT CAST(make_timestamp(started * 1000000) AS DATE) AS session_date, count(*)
   count(carted_at) AS carted, count(bought) AS bought
 FROM a LEFT JOIN b USING (sessionId) LEFT JOIN c USING (sessionId) GROUP BY 1"""
 
+VISITOR_RETENTION_SQL = f"""WITH v AS (SELECT DISTINCT partyId, CAST(make_timestamp(timestamp * 1000000) AS DATE) AS day FROM clickstream WHERE {_VALID}),
+f AS (SELECT partyId, min(day) AS first_date FROM v GROUP BY partyId),
+s AS (SELECT first_date, count(*) AS n FROM f GROUP BY first_date)
+SELECT first_date, CAST(day - first_date AS INTEGER) AS days_after, count(*) AS visitors, count(*) / any_value(n) AS share
+FROM v JOIN f USING (partyId) JOIN s USING (first_date) GROUP BY 1, 2"""
+
 CLEAR_KPI_TABLE_SQL = "SELECT * FROM clickstream WHERE false"

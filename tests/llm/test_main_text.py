@@ -34,7 +34,7 @@ def test_cut_has_the_least_disagreement():
     ("<form><nav>Menu</nav><article><p>Inside a form.</p></article></form>", "Inside a form."),
     ("<form><p>All of it.</p><p>In a form.</p></form>", "All of it.\nIn a form."),
     ("<p>Short one.</p><p>Short two.</p>", "Short one.\nShort two."),
-    ('<p title="5" tall">No markup.</p><a href="x>y</a>', "No markup.\ny"),
+    ('<p title="5" tall">No markup.</p><b class="x>y</b>', "No markup.\ny"),
     ("<article><h2>Sources</h2><ul><li><a>Smith</a><li><a>Jones</a></ul></article>", "Sources\nSmith\nJones"),
     ('<nav>Menu</nav><div class="ad">Buy.</div>', ""),
 ])

@@ -7,15 +7,22 @@ system of normal equations.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Sequence
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlens.operators.running import running_sum
 
+DRAWS = 10_000
+# Distinct values of a sample are dealt to so many tasks, each of which draws its share.
+BLOCKS = 16
+COUNTS_AT_ONCE = 1_000_000
+
 
 def erfc(z: Column) -> Column:
     """Complementary error function, evaluated in the JVM by the bundled commons-math."""
@@ -72,6 +79,49 @@ def relative_lift(samples: DataFrame, test_col: str, group_col: str, value_col:
     return sums.select(test_col, (F.try_divide(mean_b, mean_a) - 1.0).alias("lift"))
 
 
+def lift_intervals(samples: DataFrame, test_col: str, group_col: str, value_col: str, weight_col: str, control: str = "A",
+                   treatment: str = "B", level: float = 0.95, draws: int = DRAWS) -> DataFrame:
+    """Lift per test with its bootstrap interval: (test, lift, lift_low, lift_high).
+
+    Each of ``draws`` draws takes from both groups as many elements as they have,
+    with replacement. How many of them fall on each block of values is drawn first,
+    the same way in every task; then each task draws the values of its block. So a
+    sample is never expanded or gathered, and a draw is exactly one of the whole.
+    At 10,000 draws the bounds move by about 1 % of the interval's width from seed
+    to seed. Draws whose control mean is 0 are left out. All three values are NULL
+    for an empty group or a control mean of 0.
+    """
+    value, weight = F.col(value_col).cast("double"), F.col(weight_col).cast("long")
+    values = (samples.where(value.isNotNull() & (weight > 0) & F.col(group_col).isin(control, treatment))
+              .groupBy(F.col(test_col).alias("test"), F.col(group_col).alias("side"), value.alias("value")).agg(F.sum(weight).alias("weight"))
+              .withColumn("block", F.pmod(F.xxhash64("value"), F.lit(BLOCKS)).cast("int")))
+    sizes = values.groupBy("test", "side").agg(
+        F.array(*[F.coalesce(F.sum(F.when(F.col("block") == k, F.col("weight"))), F.lit(0)) for k in range(BLOCKS)]).alias("sizes"))
+
+    def draw(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("value")
+        test, side, block, sizes = rows.iloc[0][["test", "side", "block", "sizes"]]
+        seed, size = zlib.crc32(f"{test}/{side}".encode()), int(sum(sizes))
+        taken = np.random.default_rng([seed, BLOCKS]).multinomial(size, np.array(sizes) / size, draws)[:, block]
+        generator = np.random.default_rng([seed, block])
+        shares = (rows["weight"] / rows["weight"].sum()).to_numpy()
+        step = max(1, COUNTS_AT_ONCE // len(rows))
+        sums = [generator.multinomial(taken[k:k + step], shares) @ rows["value"].to_numpy() for k in range(0, draws, step)]
+        return pd.DataFrame({"test": test, "side": side, "draw": np.arange(draws), "part": np.concatenate(sums) / size})
+
+    parts = values.join(sizes, ["test", "side"]).groupBy("test", "side", "block").applyInPandas(
+        draw, "test string, side string, draw int, part double")
+    mean_a, mean_b = (F.sum(F.when(F.col("side") == side, F.col("part"))) for side in (control, treatment))
+    tail = (1 - level) / 2
+    drawn = (parts.groupBy("test", "draw").agg((F.try_divide(mean_b, mean_a) - 1.0).alias("drawn"))
+             .groupBy("test").agg(F.percentile("drawn", F.array(F.lit(tail), F.lit(1 - tail))).alias("bounds")))
+    lifts = relative_lift(samples, test_col, group_col, value_col, weight_col, control, treatment).withColumnRenamed(test_col, "test")
+    known = F.col("lift").isNotNull()
+    return lifts.join(drawn, "test", "left").select(
+        F.col("test").alias(test_col), "lift", F.when(known, F.get("bounds", F.lit(0))).alias("lift_low"),
+        F.when(known, F.get("bounds", F.lit(1))).alias("lift_high"))
+
+
 def pearson(df: DataFrame, target: str, features: Sequence[str]) -> DataFrame:
     """Rows (feature, correlation): Pearson correlation of ``target`` with each feature over complete pairs.
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from marketlens.operators.profiling import count_duplicates, date_span
 from marketlens.operators.quantiles import approx_quantiles, exact_quantiles
 from marketlens.operators.running import global_row_number
-from marketlens.operators.stats import mann_whitney, relative_lift
+from marketlens.operators.stats import lift_intervals, mann_whitney, relative_lift
 from marketlens.operators.topk import top_k_per_group
 from marketlens.session import checkpoint_dir, configure
 from marketlens.tables import read_table
@@ -23,6 +23,7 @@ CONTROL = "A"
 TREATMENT = "B"
 MAX_ORDERS = 2
 MAX_REVENUE = 28000
+TESTS = ("conversion_raw", "order_value_raw", "conversion_clean", "order_value_clean")
 
 
 def unique_orders(orders: DataFrame) -> DataFrame:
@@ -198,11 +199,18 @@ def ab_report(orders: DataFrame, visitors: DataFrame, control: str = CONTROL, tr
     samples = ab_samples(orders, visitors).checkpoint(eager=True)
     tests = mann_whitney(samples, "test", "group", "value", "weight", control, treatment)
     lifts = relative_lift(samples, "test", "group", "value", "weight", control, treatment)
-    names = samples.sparkSession.createDataFrame(
-        [("conversion_raw",), ("order_value_raw",), ("conversion_clean",), ("order_value_clean",)], "test string")
+    names = samples.sparkSession.createDataFrame([(test,) for test in TESTS], "test string")
     return names.join(tests, "test", "left").join(lifts, "test", "left").select("test", "p_value", "lift")
 
 
+def ab_lift_intervals(orders: DataFrame, visitors: DataFrame, control: str = CONTROL, treatment: str = TREATMENT) -> DataFrame:
+    """The lift of each test of :func:`ab_report` with its 95 % bootstrap interval."""
+    checkpoint_dir(orders.sparkSession)
+    samples = ab_samples(orders, visitors).checkpoint(eager=True)
+    names = samples.sparkSession.createDataFrame([(test,) for test in TESTS], "test string")
+    return names.join(lift_intervals(samples, "test", "group", "value", "weight", control, treatment), "test", "left")
+
+
 def percentile_samples(orders: DataFrame) -> DataFrame:
     o = unique_orders(orders)
     per_user = o.groupBy("visitorId").agg(F.count(F.lit(1)).cast("double").alias("value")).select(
@@ -314,6 +322,10 @@ def run_ab_report(spark, data_dir):
     return ab_report(_orders(spark, data_dir), _visitors(spark, data_dir))
 
 
+def run_ab_lift_intervals(spark, data_dir):
+    return ab_lift_intervals(_orders(spark, data_dir), _visitors(spark, data_dir))
+
+
 def run_order_percentiles(spark, data_dir):
     return order_percentiles(_orders(spark, data_dir))
 

@@ -292,6 +292,25 @@ def malformed_event_ids(raw: DataFrame) -> DataFrame:
     return flagged.where(F.col("bad_user") | F.col("bad_item"))
 
 
+def event_losses(events: DataFrame, sku_cat: DataFrame, catalog: DataFrame) -> DataFrame:
+    """How many formatted events reach the category rankings per day and action, and why the others do not.
+
+    An event's item has no valid id (bad_item), no category (no_category), only
+    categories missing in the tree (unknown_category), or it is categorised, once
+    for each of its categories. Events are counted per item before the join, so a
+    popular item is one row per day and action.
+    """
+    items = events.groupBy("action_date", "action", "item_id").agg(F.count(F.lit(1)).alias("events"))
+    placed = sku_cat.select(F.lower("sku_id").alias("item_id")).distinct()
+    known = catalog.groupBy(F.col("sku_id").alias("item_id")).agg(F.count(F.lit(1)).alias("categories"))
+    skus = placed.join(known, "item_id", "left").select("item_id", F.coalesce("categories", F.lit(0)).alias("categories"))
+    outcome = (F.when(F.col("item_id").isNull(), "bad_item").when(F.col("categories").isNull(), "no_category")
+               .when(F.col("categories") == 0, "unknown_category").otherwise("categorised"))
+    return (items.join(skus, "item_id", "left").groupBy("action_date", "action", outcome.alias("outcome"))
+            .agg(F.sum("events").alias("events"),
+                 F.sum(F.col("events") * F.coalesce("categories", F.lit(0))).alias("enriched_rows")))
+
+
 def approx_hourly_favouriters(enriched: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct users adding favourites per (date, hour, level 2 category).
 
@@ -506,6 +525,12 @@ def run_malformed_event_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return malformed_event_ids(read_raw_events(spark, data_dir))
 
 
+def run_event_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    configure(spark)
+    catalog, _ = materialized_catalog(spark, data_dir)
+    return event_losses(format_events(read_raw_events(spark, data_dir)), read_table(spark, data_dir, "sku_cat"), catalog)
+
+
 def run_approx_hourly_favouriters(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx_hourly_favouriters(enriched_from_dir(spark, data_dir, actions=[FAV_ADD]))
 
@@ -675,3 +700,12 @@ SELECT 'fav:level2:' || CAST(year(action_date) AS VARCHAR) || '-' || CAST(month(
     || CAST(day(action_date) AS VARCHAR) || ':' || lpad(CAST(action_hour AS VARCHAR), 2, '0') || 'h:top5' AS serving_key,
   action_date, action_hour, list_sort(list(category)) AS members
 FROM ranked WHERE rank <= 5 GROUP BY action_date, action_hour"""
+
+EVENT_LOSSES_SQL = f"""{_WITH},
+o AS (
+  SELECT action_date, action, CASE WHEN item_id IS NULL THEN 'bad_item'
+      WHEN item_id NOT IN (SELECT lower(sku_id) FROM sku_cat) THEN 'no_category'
+      WHEN item_id NOT IN (SELECT sku_id FROM catalog) THEN 'unknown_category' ELSE 'categorised' END AS outcome,
+    (SELECT count(*) FROM catalog c WHERE c.sku_id = fmt.item_id) AS n
+  FROM fmt)
+SELECT action_date, action, outcome, count(*) AS events, CAST(sum(n) AS BIGINT) AS enriched_rows FROM o GROUP BY 1, 2, 3"""

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from marketlens.operators import stats
 from marketlens.plans import experiments, favourites, kpis, listings, vault
 from marketlens.streaming import jobs as streams
 
@@ -53,6 +54,33 @@ def test_approx_order_percentiles_within_rank_bound(spark, sf):
         assert lo <= r["value"] <= hi
 
 
+def test_lift_intervals_match_a_plain_bootstrap(spark, sf):
+    got = {r["test"]: r for r in experiments.run_ab_lift_intervals(spark, sf).collect()}
+    report = {r["test"]: r["lift"] for r in experiments.run_ab_report(spark, sf).collect()}
+    samples = {}
+    for r in experiments.ab_samples(*(spark.read.parquet(os.path.join(sf, f"{t}.parquet")) for t in ("ab_orders", "ab_visitors"))).collect():
+        samples.setdefault((r["test"], r["group"]), []).append((r["value"], int(r["weight"])))
+    assert got.keys() == report.keys() == {test for test, _ in samples}
+    generator = np.random.default_rng(7)
+    for test, row in got.items():
+        means = []
+        for group in "AB":
+            values, weights = map(np.array, zip(*samples[test, group]))
+            means.append(generator.multinomial(weights.sum(), weights / weights.sum(), 20_000) @ values / weights.sum())
+        low, high = np.percentile(means[1] / means[0] - 1, [2.5, 97.5])
+        assert math.isclose(row["lift"], report[test])
+        assert abs(row["lift_low"] - low) < 0.05 * (high - low) and abs(row["lift_high"] - high) < 0.05 * (high - low)
+
+
+def test_lift_intervals_of_small_samples(spark):
+    rows = [("even", "A", 1.0, 1), ("even", "B", 1.0, 1), ("even", "B", 3.0, 1), ("no buyers", "A", 0.0, 5), ("no buyers", "B", 1.0, 5),
+            ("empty", "B", 1.0, 5), ("some zero", "A", 0.0, 1), ("some zero", "A", 2.0, 1), ("some zero", "B", 1.0, 1)]
+    found = {r["test"]: r[1:] for r in stats.lift_intervals(
+        spark.createDataFrame(rows, "test string, arm string, x double, n long"), "test", "arm", "x", "n").collect()}
+    # One of four draws of B has only ones, one only threes; a draw of A without its 2 is left out.
+    assert found == {"even": (1.0, 0.0, 2.0), "no buyers": (None,) * 3, "empty": (None,) * 3, "some zero": (0.0, -0.5, 0.0)}
+
+
 def test_price_regression_matches_numpy(spark, sf):
     got = {r["term"]: r["coefficient"] for r in listings.run_price_regression(spark, sf).collect()}
     rows = listings.run_prepare_listings(spark, sf)

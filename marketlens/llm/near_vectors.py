@@ -1,9 +1,9 @@
 """Find embedding vectors that are nearly the same, and one to keep of each group.
 
 Random hyperplanes give each vector a few bits in several hash tables; near
-vectors agree on all bits of some table. Vectors that meet there are compared
-exactly, links are joined to components, and a vector's links are counted within
-its component.
+vectors agree on all bits of some table. Those that meet there are compared exactly,
+equal ones as one vector; links are joined to components, and a vector's links are
+counted within its component.
 """
 
 from __future__ import annotations
@@ -77,11 +77,15 @@ def link_near_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE, tables
     unique = rows.where("node is not null").groupBy("node").agg(F.min("own").alias("own"))
     finite = F.forall("own.vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = materialize(
-        unique.where(F.col("own.label").isNotNull() & finite & F.exists("own.vector", lambda x: x != 0)).select("node", "own.label", "own.vector"),
-        "vectors")
-
-    keys = usable.select("node", "vector").mapInArrow(_table_keys(tables, bits), "node long, keys array<long>")
-    buckets = (keys.join(usable.select("node", "label", F.size("vector").alias("size")), "node")
+        unique.where(F.col("own.label").isNotNull() & finite & F.exists("own.vector", lambda x: x != 0)).select("node", "own.label", "own.vector")
+        .withColumns({"hash": F.xxhash64("label", "vector"), "other_hash": F.xxhash64(F.lit(SEED), "label", "vector")}), "vectors")
+    # Equal vectors with equal labels are one node from here on, named by the least of their ids, so copies cost nothing more.
+    same = ["hash", "other_hash"]
+    classes = materialize(usable.groupBy(*same).agg(F.min("node").alias("node"), F.count("*").alias("copies")), "vector-classes")
+    distinct = materialize(usable.drop(*same).join(classes.select("node", "copies"), "node"), "distinct-vectors")
+
+    keys = distinct.select("node", "vector").mapInArrow(_table_keys(tables, bits), "node long, keys array<long>")
+    buckets = (keys.join(distinct.select("node", "label", F.size("vector").alias("size")), "node")
                .select("node", "label", "size", F.posexplode("keys").alias("table", "key"))
                .select("node", F.xxhash64("label", "size", "table", "key").alias("bucket")))
 
@@ -97,20 +101,26 @@ def link_near_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE, tables
         moved = roots != np.arange(len(near))
         return nodes[near[moved]], nodes[near[roots[moved]]]
 
+    def vectors_and_copies(table):
+        return *_vectors(table), table.column("copies").to_numpy()
+
     def count(arrays, left, right):
-        nodes, values = arrays
+        nodes, values, copies = arrays
         near = _cosines(values, left, right) >= min_cosine
         if left is right:
             np.fill_diagonal(near, False)
-            return nodes[left], near.sum(1)
-        return np.concatenate([nodes[left], nodes[right]]), np.concatenate([near.sum(1), near.sum(0)])
+            return nodes[left], near @ copies[left]
+        return np.concatenate([nodes[left], nodes[right]]), np.concatenate([near @ copies[right], near.T @ copies[left]])
 
-    values = usable.select("node", "vector")
+    values = distinct.select("node", "vector")
     links = run_comparisons(deal_groups(materialize(buckets, "buckets")).join(values, "node"), _vectors, connect, "a long, b long")
     components = materialize(connected_components(links), "vector-components")
     dealt = deal_groups(components.select("node", F.xxhash64("component").alias("bucket")))
-    counts = run_comparisons(dealt.join(values, "node"), _vectors, count, "node long, n long").groupBy("node").agg(F.sum("n").alias("n"))
-    known = unique.select("node").join(components, "node", "left").join(counts, "node", "left")
+    counts = (run_comparisons(dealt.join(distinct.select("node", "vector", "copies"), "node"), vectors_and_copies, count, "node long, n long")
+              .groupBy("node").agg(F.sum("n").alias("n")))
+    linked = classes.join(components, "node", "left").join(counts, "node", "left").select(
+        *same, F.coalesce("component", "node").alias("component"), (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n"))
+    known = unique.select("node").join(usable.select("node", *same).join(linked, same).drop(*same), "node", "left")
     alone = rows.where("node is null").select("node", F.lit(None).cast("long").alias("component"), F.lit(None).cast("long").alias("n"))
     component = F.coalesce("component", "node")
     return known.unionByName(alone).select(

@@ -159,17 +159,23 @@ def test_near_vectors_match_brute_force(spark):
     r = np.random.default_rng(4)
     base = r.standard_normal((12, 16))
     vectors = [(base[k % 12] + r.standard_normal(16) * 0.06).tolist() for k in range(90)]
+    vectors[60:] = [vectors[k % 7] for k in range(30)]  # equal ones, some with other labels
     odd = [None, [], [0.0] * 16, [float("nan")] * 16, [None] * 16, [1.0, 2.0], [2.0, 4.0]]
     rows = [(k, v, None if k % 17 == 0 else k % 2, 0) for k, v in enumerate(vectors + odd)]
     rows = [(k, v, 1 if k >= 90 else label, x) for k, v, label, x in rows]
     found = {x["vec_id"]: x for x in near_vectors.link_near_vectors(
-        spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int, node int")).collect()}
+        spark.createDataFrame(rows[::-1], "vec_id long, embedding array<double>, label int, node int")).collect()}
     assert len(found) == len(rows) and found[95]["n_links"] == 1 and found[96]["component_id"] == 95
     v = np.array(vectors)
     near = v @ v.T / np.outer(np.linalg.norm(v, axis=1), np.linalg.norm(v, axis=1)) >= .98
+    links = {k: [j for j in range(90) if near[k][j] and j != k and rows[j][2] == rows[k][2] is not None] for k in range(90)}
     for k in range(90):
-        expected = sum(near[k][j] and j != k and rows[j][2] == rows[k][2] is not None for j in range(90))
-        assert found[k]["n_links"] == expected
+        reached, waiting = {k}, [k]
+        while waiting:
+            new = set(links[waiting.pop()]) - reached
+            reached |= new
+            waiting += new
+        assert (found[k]["n_links"], found[k]["component_id"], found[k]["kept"]) == (len(links[k]), min(reached), min(reached) == k)
 
 
 def test_main_text():

@@ -123,6 +123,10 @@ def vault_tables(posts: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+class PartialBatch(ValueError):
+    """A loaded day comes with fewer posts than it was loaded with."""
+
+
 class KeyViolation(ValueError):
     """A vault table would get a key twice or without a value."""
 
@@ -136,26 +140,34 @@ def check_target_keys(tables: dict[str, DataFrame]) -> None:
 
 
 def load_vault(posts: DataFrame, vault: str = "") -> DataFrame:
-    """Load the batches in ``posts`` that no finished load has; returns (table_name, load_dt, row_count) for all of them.
+    """Load the batches in ``posts`` that no finished load has whole; returns (table_name, load_dt, row_count) for all of them.
 
-    ``vault`` ends the names of the tables, for vaults kept apart. Nothing is
-    written when a key check fails, and a batch is logged after all its tables.
+    A batch is a day. One that has more posts than when it was loaded is loaded
+    anew, late ones included; one that has fewer raises :class:`PartialBatch`,
+    since posts that came late must come with the rest of their day. ``vault`` ends
+    the names of the tables, for vaults kept apart. Nothing is written when a
+    check fails, and a batch is logged after all its tables.
     """
     spark = posts.sparkSession
     for name, schema in TABLE_SCHEMAS.items():
         ensure_table(spark, name + vault, table_path(spark, "vault", name + vault), schema, partition_by=["load_date"])
     day = F.to_date("fetched_at")
     # One row per batch, not per post.
-    dates = [r[0] for r in posts.select(day).distinct().collect()]
-    finished = {r[0] for r in spark.table(LOAD_LOG + vault).select("load_date").distinct().collect()}
-    new = [d for d in dates if d not in finished]
+    dates = {r[0]: r[1] for r in posts.groupBy(day).count().collect()}
+    loaded = {r[0]: r[1] for r in spark.table(LOAD_LOG + vault).groupBy("load_date").agg(F.sum("stage_rows")).collect()}
+    partial = sorted(str(d) for d, n in dates.items() if n < loaded.get(d, 0))
+    if partial:
+        raise PartialBatch(f"Fewer posts than were loaded: {', '.join(partial)}")
+    new = [d for d, n in dates.items() if n != loaded.get(d)]
     if new:
         tables = vault_tables(posts.where(day.isin(new)))
         check_target_keys(tables)
+        # Readers leave a batch out while it is loaded anew.
+        replace_partitions(spark.table(LOAD_LOG + vault).where("false"), LOAD_LOG + vault, "load_date", [d for d in new if d in loaded])
         batches = tables[STAGE].groupBy("load_dt").agg(F.count(F.lit(1)).alias("stage_rows"))
         for name, df in (*tables.items(), (LOAD_LOG, batches)):
             replace_partitions(df.withColumn("load_date", F.to_date("load_dt")), name + vault, "load_date", new)
-    counts = [read_vault_table(spark, name, vault).where(F.col("load_date").isin(dates)).groupBy("load_dt")
+    counts = [read_vault_table(spark, name, vault).where(F.col("load_date").isin(list(dates))).groupBy("load_dt")
               .agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(shown).alias("table_name"), "load_dt", "row_count")
               for name, shown in REPORTED_NAMES.items()]
     return reduce(DataFrame.unionByName, counts)

@@ -90,6 +90,21 @@ def test_batches_of_one_receipt_file_add_up(spark):
     assert spark.table("batch_rejects").count() == 1
 
 
+def test_vault_loads_late_posts_with_their_day(spark):
+    def posts(*numbers):
+        rows = [(1, k, "title", "body", dt.datetime(2024, 3, 1 + k // 10, 8)) for k in numbers]
+        return spark.createDataFrame(rows, "userId long, id long, title string, body string, fetched_at timestamp")
+
+    def hubs(loaded):
+        return sorted(r["row_count"] for r in loaded.where(F.col("table_name") == vault.REPORTED_NAMES[vault.HUB_POST]).collect())
+
+    assert hubs(vault.load_vault(posts(1, 2, 11), "_late")) == [1, 2]
+    assert hubs(vault.load_vault(posts(1, 2, 3, 4, 11), "_late")) == [1, 4]
+    with pytest.raises(vault.PartialBatch, match="2024-03-01"):
+        vault.load_vault(posts(5), "_late")
+    assert vault.read_vault_table(spark, vault.STAGE, "_late").count() == 5
+
+
 def test_vault_stops_on_a_missing_key(spark):
     schema = "post_hash_key string, user_hash_key string, load_dt timestamp"
     good, bad = (spark.createDataFrame([(k, "u", dt.datetime(2024, 3, 1))], schema) for k in ("p", None))

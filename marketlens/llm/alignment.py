@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm.encoding import PieceEncoder, ragged, safe_cuts, take_ragged, text_bytes, text_encoder, text_slices, tokenizer_path
+from marketlens.llm.encoding import WORD_SPACES, PieceEncoder, ragged, safe_cuts, take_ragged, text_encoder, text_slices, tokenizer_path
 from marketlens.llm.storage import materialize
 from marketlens.operators.joins import broadcast_if_small
 
@@ -43,7 +43,7 @@ class SentencePieces:
         texts = [self.model.id_to_piece(k) for k in range(self.model.get_piece_size())]
         self.bytes = [bytes([int(text[3:5], 16)]) if self.model.is_byte(k) else b"" if self.model.is_control(k) or self.model.is_unknown(k)
                       else text.replace("▁", " ").encode() for k, text in enumerate(texts)]
-        if any(b" " in spelled.lstrip(b" ") for spelled in self.bytes):
+        if any(space in spelled.lstrip(b" ")[spelled[:1] != b" ":] for spelled in self.bytes for space in WORD_SPACES):
             raise ValueError(f"{path} has tokens that reach over several words, so texts cannot be cut between words")
         self.space = self.model.piece_to_id("▁")
 

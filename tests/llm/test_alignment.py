@@ -57,7 +57,7 @@ def brute_force(texts):
 
 
 def test_alignments_match_brute_force(spark):
-    texts = [None, "", " ", "a▁b", "plain words only", *random_texts(250), "x" * 500, *random_texts(2, most=1500)]
+    texts = [None, "", " ", "a▁b", "plain words only", "one.\r\ntwo {\r\n\tx;\r\n}\r\n", *random_texts(250), "x" * 500, *random_texts(2, most=1500)]
     docs = spark.createDataFrame([(k, t, "x", 1) for k, t in enumerate(texts)] + [(4, texts[4], "x", 1)], "doc_id long, text string, groups string, row int")
     texts = [*texts, texts[4]]
     expected = brute_force(texts)

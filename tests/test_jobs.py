@@ -101,6 +101,15 @@ def test_stream_restart_repeats_nothing(spark, odd):
     assert len(a) == distinct
 
 
+@pytest.mark.parametrize("job", ["tail_stream", "archive_stream", "stream_hourly_favourites"])
+def test_streams_read_tables_that_are_folders(spark, odd, tmp_path, job):
+    for name in ("topic_messages", "item_events", "category_tree", "sku_cat"):
+        read_table(spark, odd, name).repartition(3).write.parquet(str(tmp_path / f"{name}.parquet"))
+    run = getattr(streams, f"run_{job}")
+    found = _rows(run(spark, str(tmp_path)))
+    assert found and found == _rows(run(spark, odd))
+
+
 def test_hourly_favourites_stream_over_several_batches_equals_batch(spark, odd):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     raw = read_table(spark, odd, "item_events", ITEM_EVENTS_SCHEMA)

@@ -101,7 +101,7 @@ def test_stream_restart_repeats_nothing(spark, odd):
     assert len(a) == distinct
 
 
-@pytest.mark.parametrize("job", ["tail_stream", "archive_stream", "stream_hourly_favourites"])
+@pytest.mark.parametrize("job", ["tail_stream", "write_topic", "archive_stream", "stream_hourly_favourites"])
 def test_streams_read_tables_that_are_folders(spark, odd, tmp_path, job):
     for name in ("topic_messages", "item_events", "category_tree", "sku_cat"):
         read_table(spark, odd, name).repartition(3).write.parquet(str(tmp_path / f"{name}.parquet"))

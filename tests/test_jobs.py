@@ -101,6 +101,15 @@ def test_stream_restart_repeats_nothing(spark, odd):
     assert len(a) == distinct
 
 
+@pytest.mark.parametrize("job", ["quarantined_records"])
+def test_landing_takes_all_waiting_files_at_once(spark, odd, tmp_path, job):
+    read_table(spark, odd, "topic_messages").repartition(6).write.parquet(str(tmp_path / "topic_messages.parquet"))
+    run = getattr(streams, f"run_{job}")
+    assert _rows(run(spark, str(tmp_path))) == _rows(run(spark, odd))
+    state = streams._state(spark, job, streams.table_file(str(tmp_path), "topic_messages"))
+    assert os.listdir(os.path.join(state.removeprefix("file:"), "table", "rows")) == ["folder=0-0"]
+
+
 @pytest.mark.parametrize("job", ["tail_stream", "write_topic", "archive_stream", "stream_hourly_favourites"])
 def test_streams_read_tables_that_are_folders(spark, odd, tmp_path, job):
     for name in ("topic_messages", "item_events", "category_tree", "sku_cat"):

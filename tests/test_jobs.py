@@ -101,7 +101,7 @@ def test_stream_restart_repeats_nothing(spark, odd):
     assert len(a) == distinct
 
 
-@pytest.mark.parametrize("job", ["quarantined_records"])
+@pytest.mark.parametrize("job", ["quarantined_records", "stream_kpis"])
 def test_landing_takes_all_waiting_files_at_once(spark, odd, tmp_path, job):
     read_table(spark, odd, "topic_messages").repartition(6).write.parquet(str(tmp_path / "topic_messages.parquet"))
     run = getattr(streams, f"run_{job}")

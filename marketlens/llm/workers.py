@@ -1,4 +1,4 @@
-"""Python workers that give memory back between tasks.
+"""Python workers that give memory back between tasks, and between batches where they encode texts.
 
 A worker lives on after its task and then often serves another kind of stage. What
 it holds on to by then is lost to all others on its machine.
@@ -24,12 +24,18 @@ def release_memory() -> None:
 
 
 def lean(function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], encodes: bool = False) -> Callable:
-    """``function`` for mapInArrow, in a worker that drops known pieces of text unless it ``encodes`` some."""
+    """``function`` for mapInArrow, in a worker that drops known pieces of text unless it ``encodes`` some.
+
+    Encoding takes many times the memory of a batch, so that is given back after each.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not encodes:
             text_encoder.cache_clear()
         try:
-            yield from function(batches)
+            for batch in function(batches):
+                yield batch
+                if encodes:
+                    release_memory()
         finally:
             release_memory()
 

@@ -213,3 +213,12 @@ def test_best_branch_of_a_reply_tree(spark):
     start, end = found[1, 4]["loss_spans"][0]
     assert found[1, 4]["formatted"][start:end] == "better"
     assert {x["leaf_id"] for x in chat.format_branches(messages).where("tree_id = 1").collect()} == {4}
+
+
+def test_encoding_workers_give_memory_back_after_each_batch(monkeypatch):
+    from marketlens.llm import workers
+
+    released = []
+    monkeypatch.setattr(workers, "release_memory", lambda: released.append(1))
+    seen = [len(released) for _ in workers.lean(iter, encodes=True)(["first", "second", "third"])]
+    assert seen == [0, 1, 2]

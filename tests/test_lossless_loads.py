@@ -11,7 +11,9 @@ from marketlens.session import source_tag
 from marketlens.sources.files import export_csv, read_csv_by_position
 from marketlens.streaming import landed
 from marketlens.streaming.ingest import archive_stream, read_archive
+from marketlens.streaming.jobs import ingested_events
 from marketlens.streaming.parsing import expand_json
+from marketlens.streaming.topic import TopicSource
 
 
 def test_late_and_repeated_records(spark, tmp_path):
@@ -24,6 +26,18 @@ def test_late_and_repeated_records(spark, tmp_path):
     assert sorted(r["offset"] for r in read_archive(spark, str(tmp_path / "out")).collect()) == [0, 1, 2]
 
 
+def test_streams_share_a_topic(spark, tmp_path):
+    schema = "topic string, partition int, offset long, value binary"
+    for part in (0, 1):  # each partition is a source, with a file for each record and one record sent twice
+        for offset in (0, 1, 0):
+            row = ("t", part, offset, b'{"partyId":"a"}')
+            spark.createDataFrame([row], schema).coalesce(1).write.mode("append").parquet(str(tmp_path / str(part)))
+    sources = [TopicSource(folder=str(tmp_path / str(part)), max_files_per_trigger=1) for part in (0, 1)]
+    for _ in range(2):  # the second run resumes
+        found = ingested_events(spark, sources).select("partition", "offset", "partyId").collect()
+        assert sorted(map(tuple, found)) == [(0, 0, "a"), (0, 1, "a"), (1, 0, "a"), (1, 1, "a")]
+
+
 def test_many_batches_leave_few_folders_and_small_state(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(landed, "MERGED_FOLDERS", 3)
     table = landed.LandedTable(spark, str(tmp_path / "t"), "topic string, partition int, offset long, kind string", "kind")

@@ -6,8 +6,11 @@ from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marketlens.streaming.parsing import is_json_object
+
 
 def read_delimited(spark: SparkSession, paths: str | Sequence[str], sep: str = ",",
                    schema: T.StructType | str | None = None, header: bool = True,
@@ -46,13 +49,26 @@ def read_json_lines(spark: SparkSession, path: str, schema: T.StructType | str)
 def read_json_array(spark: SparkSession, path: str, schema: T.StructType, timestamp_format: str | None = None) -> DataFrame:
     """Rows from files that each hold one JSON array of objects, possibly spanning many lines.
 
-    Each file is parsed whole by one task (a JSON array cannot be split), and the
-    folder's files are read in parallel. Only the schema's columns are returned.
+    Files with each object on a line of its own are read in parts, by as many tasks as
+    their size asks for. Any other file is parsed whole by one task, since only its start tells
+    where its objects begin. Only the schema's columns are returned.
     """
-    reader = spark.read.schema(schema).option("multiLine", True).option("mode", "PERMISSIVE")
-    if timestamp_format:
-        reader = reader.option("timestampFormat", timestamp_format)
-    return reader.json(path).select(*schema.fieldNames())
+    options = {"mode": "PERMISSIVE"} | ({"timestampFormat": timestamp_format} if timestamp_format else {})
+    text = F.regexp_replace("value", r"^\s+|\s+$", "")
+    lines = spark.read.text(path).select(F.col("_metadata.file_path").alias("file"), text.alias("line")).where("line != ''")
+    element = F.regexp_replace("line", r"\s*,$", "")
+    files = lines.groupBy("file").agg(
+        F.count_if(F.col("line") == "[").alias("starts"), F.count_if(F.col("line") == "]").alias("ends"),
+        F.count_if(is_json_object(element)).alias("objects"), F.count_if(is_json_object(element) & F.col("line").endswith(",")).alias("commas"),
+        F.count(F.lit(1)).alias("lines"))
+    by_line = (F.col("starts") == 1) & (F.col("ends") == 1) & (F.col("objects") == F.col("lines") - 2) & (F.col("commas") == F.col("objects") - 1)
+    whole = [row["file"] for row in files.where(~by_line).select("file").collect()]
+    rows = (lines.where(~F.col("file").isin(whole) & ~F.col("line").isin("[", "]"))
+            .select(F.from_json(element, schema, options).alias("row")).select("row.*"))
+    if whole:
+        arrays = spark.read.schema(schema).options(**options, multiLine=True).json(path)
+        rows = rows.unionByName(arrays.where(F.col("_metadata.file_path").isin(whole)).select(*schema.fieldNames()))
+    return rows
 
 
 # Keep edge white space, quotes and line ends of values as they are.

@@ -1,14 +1,16 @@
 """Loads keep late records, later batches and odd characters. All rows here are made up for the tests."""
 
 import datetime as dt
+import json
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marketlens.operators.hierarchy import HierarchyTooDeep, flatten_hierarchy
 from marketlens.plans import experiments, receipts, vault
 from marketlens.session import source_tag
-from marketlens.sources.files import export_csv, read_csv_by_position
+from marketlens.sources.files import export_csv, read_csv_by_position, read_json_array
 from marketlens.streaming import landed
 from marketlens.streaming.ingest import archive_stream, read_archive
 from marketlens.streaming.jobs import ingested_events
@@ -86,6 +88,26 @@ def test_csv_keeps_values(spark, tmp_path):
     assert sorted(map(tuple, back.collect())) == values
 
 
+def test_json_arrays_are_read_in_parts(spark, tmp_path):
+    schema = T.StructType.fromDDL("id long, title string, more array<struct<k: int>>")
+    folder = tmp_path / "some responses"
+    folder.mkdir()
+    posts = [{"id": k, "title": 'a "quote", {brace} [x],\n' + "long " * 20, "more": [{"k": k}]} for k in range(300)]
+    (folder / "lines.json").write_text("[\n" + ",\n".join(map(json.dumps, posts[:200])) + "\n]\n")
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        rows = read_json_array(spark, str(folder), schema)
+        assert rows.select(F.spark_partition_id().alias("part")).distinct().count() > 3
+        (folder / "pretty.json").write_text(json.dumps(posts[200:250], indent=1))
+        (folder / "one line.json").write_text(json.dumps(posts[250:]))
+        (folder / "empty.json").write_text("[]")
+        rows = read_json_array(spark, str(folder), schema).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert sorted((r.asDict(recursive=True) for r in rows), key=lambda r: r["id"]) == posts
+
+
 def _line(number, amount="1"):
     return ("s", "1", "2024-03-01 10:00:00", amount, "1.00", "1.00", "1", "e", "0", "", "sale", "web", "f.csv", number)
 

@@ -8,7 +8,7 @@ partitions only.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,7 +18,8 @@ def _quote(name: str) -> str:
 
 
 def write_table(df: DataFrame, name: str, path: str, partition_by: Sequence[str] = (),
-                sort_by: Sequence[str] = (), mode: str = "overwrite", cluster: bool = False) -> DataFrame:
+                sort_by: Sequence[str] = (), mode: str = "overwrite", cluster: bool = False,
+                finish: Callable[[DataFrame], DataFrame] | None = None, compression: str | None = None) -> DataFrame:
     """Write ``df`` as table ``name`` at ``path`` (by default replacing it) and return the table.
 
     ``partition_by`` lays the files out by those columns (queries filtering on
@@ -26,14 +27,20 @@ def write_table(df: DataFrame, name: str, path: str, partition_by: Sequence[str]
     so Parquet min/max statistics skip row groups on range filters. With
     ``cluster``, rows are first range-partitioned on the partition and sort
     columns: each task then writes a contiguous range, so a folder gets few
-    files with disjoint ranges instead of one small file per task.
+    files with disjoint ranges instead of one small file per task. ``finish`` turns
+    the sorted rows into those of the table: columns that follow from others
+    need not be moved and sorted with them.
     """
     out = df
     if cluster and (partition_by or sort_by):
         out = out.repartitionByRange(*partition_by, *sort_by)
     if sort_by:
         out = out.sortWithinPartitions(*partition_by, *sort_by)
+    if finish:
+        out = finish(out)
     writer = out.write.mode(mode).format("parquet").option("path", path)
+    if compression:
+        writer = writer.option("compression", compression)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.saveAsTable(name)

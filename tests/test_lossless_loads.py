@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlens.operators.hierarchy import HierarchyTooDeep, flatten_hierarchy
-from marketlens.plans import experiments, receipts, vault
+from marketlens.plans import experiments, favourites, receipts, vault
 from marketlens.session import source_tag
 from marketlens.sources.files import export_csv, read_csv_by_position, read_json_array
+from marketlens.sources.tables import write_table
 from marketlens.streaming import landed
 from marketlens.streaming.ingest import archive_stream, read_archive
 from marketlens.streaming.jobs import ingested_events
@@ -108,6 +109,26 @@ def test_json_arrays_are_read_in_parts(spark, tmp_path):
     assert sorted((r.asDict(recursive=True) for r in rows), key=lambda r: r["id"]) == posts
 
 
+def test_event_load_moves_few_bytes(spark, tmp_path):
+    """Ids cross the shuffle as bytes, and the columns that follow from the time are made after it."""
+    ids = [f"{k:08x}-0000-4000-8000-00000000000{k}" for k in range(3)]
+    raw = [(f"user:{ids[0].upper()}", f"sku:{ids[1]}", "favAdd", 1709251305.5), ("user:bad", f"sku:{ids[2]}", "", 1709337705.25)]
+    events = spark.createDataFrame(raw, "userId string, itemId string, action string, timestamp double")
+    seen = []
+
+    def write(rows, *args, **options):
+        seen.append(rows.dtypes)
+        return write_table(rows, *args, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(favourites, "write_table", write)
+        loaded = favourites.load_item_events(events, "few_bytes_events", str(tmp_path / "events"))
+    assert [kind for _, kind in seen[0]] == ["binary", "binary", "string", "double", "date"]
+    expected = favourites.format_events(events)
+    assert loaded.dtypes == expected.dtypes
+    assert sorted(map(str, loaded.collect())) == sorted(map(str, expected.collect()))
+
+
 def _line(number, amount="1"):
     return ("s", "1", "2024-03-01 10:00:00", amount, "1.00", "1.00", "1", "e", "0", "", "sale", "web", "f.csv", number)
 

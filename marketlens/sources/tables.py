@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 
 def _quote(name: str) -> str:
@@ -19,7 +19,8 @@ def _quote(name: str) -> str:
 
 def write_table(df: DataFrame, name: str, path: str, partition_by: Sequence[str] = (),
                 sort_by: Sequence[str] = (), mode: str = "overwrite", cluster: bool = False,
-                finish: Callable[[DataFrame], DataFrame] | None = None, compression: str | None = None) -> DataFrame:
+                finish: Callable[[DataFrame], DataFrame] | None = None, compression: str | None = None,
+                measure: tuple[Observation, Column] | None = None) -> DataFrame:
     """Write ``df`` as table ``name`` at ``path`` (by default replacing it) and return the table.
 
     ``partition_by`` lays the files out by those columns (queries filtering on
@@ -29,11 +30,15 @@ def write_table(df: DataFrame, name: str, path: str, partition_by: Sequence[str]
     columns: each task then writes a contiguous range, so a folder gets few
     files with disjoint ranges instead of one small file per task. ``finish`` turns
     the sorted rows into those of the table: columns that follow from others
-    need not be moved and sorted with them.
+    need not be moved and sorted with them. ``measure`` takes a figure of the rows of
+    ``df`` while they are written, so the table need not be read for it.
     """
     out = df
     if cluster and (partition_by or sort_by):
         out = out.repartitionByRange(*partition_by, *sort_by)
+    if measure:
+        # Not before the range partitioning, which runs its input twice; not after the sort, whose order the writer would lose sight of.
+        out = out.observe(*measure)
     if sort_by:
         out = out.sortWithinPartitions(*partition_by, *sort_by)
     if finish:

@@ -129,6 +129,22 @@ def test_event_load_moves_few_bytes(spark, tmp_path):
     assert sorted(map(str, loaded.collect())) == sorted(map(str, expected.collect()))
 
 
+@pytest.mark.parametrize("copies", [0, 1, 500])
+def test_event_load_counts_null_ids_while_writing(spark, tmp_path, copies):
+    """The written table isn't read for the count, and each row counts once, however many days and tasks there are."""
+    good = "00000000-0000-4000-8000-000000000001"
+    raw = [(f"user:{good}", f"sku:{good}", "view", 1709251305.5), ("user:bad", f"sku:{good}", "view", 1709337705.5),
+           (None, None, None, 1709424105.5), (f"user:{good}", "", "view", None)]
+    events = spark.createDataFrame(raw * copies, "userId string, itemId string, action string, timestamp double")
+    table = f"null_id_events_{copies}"
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(favourites, "write_table", lambda *args, **options: write_table(*args, **options).limit(0))
+        favourites.load_item_events(events, table, str(tmp_path / "events"))
+    assert spark.sql(f"SHOW TBLPROPERTIES {table} ('null_id_rows')").first()["value"] == str(3 * copies)
+    assert spark.table(table).count() == 4 * copies
+
+
 def _line(number, amount="1"):
     return ("s", "1", "2024-03-01 10:00:00", amount, "1.00", "1.00", "1", "e", "0", "", "sale", "web", "f.csv", number)
 

@@ -1,6 +1,7 @@
 """Jobs that write: repeated runs leave the same tables, streams survive restarts, and plans stay on the JVM."""
 
 import datetime as dt
+import json
 import os
 import tempfile
 
@@ -11,7 +12,7 @@ from marketlens.plans import favourites, kpis, receipts, vault
 from marketlens.plans.favourites import FAV_ADD, enriched_from_dir, hourly_category_counts
 from marketlens.streaming import jobs as streams
 from marketlens.streaming.favourites import read_hourly_result, stream_hourly_favourites
-from marketlens.tables import ITEM_EVENTS_SCHEMA, read_table
+from marketlens.tables import ITEM_EVENTS_SCHEMA, TOPIC_RECORD_SCHEMA, read_table
 
 
 @pytest.fixture(scope="module")
@@ -160,6 +161,27 @@ def test_plans_have_no_python_or_cartesian(spark, odd, run):
         assert slow not in plan
 
 
+def test_restatements_drop_copies_without_moving_payloads(spark):
+    """Records made up for the test: of copies the earliest counts, even if it is unreadable or differs; so it is for records without an offset."""
+    def record(offset, day, party=None, session=None, price=None, value=None, **more):
+        fields = {"timestamp": 1709640000, "partyId": party, "sessionId": session, "eventType": "itemBuyEvent" if price else "itemViewEvent",
+                  "item_price": price or 3, "detectedDuplicate": False, "detectedCorruption": False} | more
+        payload = json.dumps(fields) if party else value
+        return None, payload and payload.encode(), "t", 0, offset, day and dt.datetime(2024, 3, day, 9, tzinfo=dt.timezone.utc), 0
+
+    records = spark.createDataFrame([
+        record(0, 6, "p9", "s9", 999), record(0, 5, "p1", "s1", 100), record(0, 5, "p1", "s1", 100), record(1, 6, "p2", "s8"),
+        record(2, 7, "p1", "s2", 51), record(3, 5, value="{"), record(3, 6, "p5", "s5", 5), record(4, 5), record(None, 6, "p4"), record(None, 5, "p3"),
+        record(5, None, "p6", "s6", 6), record(6, 8, "p7", "s7", 7, detectedDuplicate=True), record(7, 7, "p2", None, "7"),
+        record(8, 8, "p8", timestamp=None)], TOPIC_RECORD_SCHEMA)
+    known = streams.kpi_restatements(records)
+    assert "min_by(value" not in _plan(known)
+    day = dt.date(2024, 3, 5)
+    assert sorted(map(tuple, known.collect())) == [
+        (day, day, 100, 2, 1, 100.0), (day, dt.date(2024, 3, 6), 100, 3, 1, 100.0), (day, dt.date(2024, 3, 7), 158, 3, 2, 79.0)]
+    assert streams.kpi_restatements(records.limit(0)).collect() == []
+
+
 def test_tables_follow_the_workspace_setting(spark, odd):
     from marketlens.sources.tables import ensure_table, table_location
     first = tempfile.mkdtemp(prefix="run-", dir="/tmp")
